@@ -11,9 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and digits only; the 32-bit range is checked by the cast.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_BODY = r"[+-]?[0-9]+"
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_BODY = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+INTEGER_PATTERN = f"^{INTEGER_BODY}$"
+DECIMAL_PATTERN = f"^{DECIMAL_BODY}$"
 # The only accepted time layout: yyyy-MM-dd HH:mm:ss, two digits for every part but the year.
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 

@@ -1,10 +1,10 @@
 """Consecutive 1-based positions over a global sort, without a single-partition window.
 
-The rows are range-partitioned on the sort key and sorted within partitions. Each row's index
-inside its partition comes from ``monotonically_increasing_id`` (partition id in the upper bits,
-row index in the lower 33), the per-partition counts are summed into offsets (one small row per
-partition), and position = offset of the partition + index + 1. The sorted rows are
-checkpointed first so both passes see the same partitioning.
+The rows are range-partitioned on the sort key, sorted within partitions and written as a
+Parquet table in the shared folder, one part file per partition (part files are named by
+partition index, so file-name order is key order). Reading it back, each row's index inside its
+file is ``_metadata.row_index``; the per-file row counts (one small row per file) give the
+offsets, and position = offset of the file + row index + 1.
 """
 
 from __future__ import annotations
@@ -14,35 +14,28 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
+from ridgeline.session import new_output_dir
 
 
 def with_positions(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """``df`` plus a bigint column ``name`` numbering the rows 1..n in ``order``.
 
-    ``order`` should be a total order (ties are numbered in an arbitrary but fixed order).
+    ``order`` should be a total order (ties are numbered in an arbitrary but fixed order). The
+    result is range-partitioned and sorted by ``order`` (and so by ``name``).
     """
     spark = df.sparkSession
-    ordered = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    counts = (
-        ordered.groupBy(F.shiftright("_row_id", 33).alias("_part"))
-        .count()
-        .collect()
-    )
-    sizes = dict((r["_part"], r["count"]) for r in counts)
-    parts = sorted(sizes)
-    starts = [0, *accumulate(sizes[p] for p in parts)][:-1]
-    offsets = spark.createDataFrame(
-        [(int(p), int(s)) for p, s in zip(parts, starts)], "_part bigint, _start bigint"
+    path = new_output_dir(spark, "ordered")
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    stored = spark.read.parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_idx")
     )
+    counts = stored.groupBy("_file").count().collect()
+    sizes = {r["_file"]: r["count"] for r in counts}
+    files = sorted(sizes)
+    starts = [0, *accumulate(sizes[f] for f in files)][:-1]
+    offsets = spark.createDataFrame(list(zip(files, starts)), "_file string, _start bigint")
     return (
-        ordered.withColumn("_part", F.shiftright("_row_id", 33))
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_start") + F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS)) + 1)
-        .drop("_row_id", "_part", "_start")
+        stored.join(F.broadcast(offsets), "_file")
+        .withColumn(name, F.col("_start") + F.col("_idx") + 1)
+        .drop("_file", "_idx", "_start")
     )

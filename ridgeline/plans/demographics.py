@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators import demographics as ops
-from ridgeline.session import read_table, shared_dir
+from ridgeline.session import materialize, read_table
 from ridgeline.sources.records import deaths_scan, names_scan
 
 
@@ -115,11 +115,10 @@ def _report(parts: list[DataFrame]) -> DataFrame:
 def names_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The baby-name job as a whole: validate once, then answer seven questions.
 
-    The validated records are checkpointed to the shared folder so every question reads them
-    once instead of re-parsing the input. Answers come back as (question, key, value) rows.
+    The validated records are written once to the shared folder, so every question reads
+    them instead of re-parsing the input. Answers come back as (question, key, value) rows.
     """
-    shared_dir(spark)
-    names = _names(spark, tables_dir).checkpoint(eager=True)
+    names = materialize(_names(spark, tables_dir))
     return _report([
         _answers("births_by_year", ops.births_by_year(names), "year", "births"),
         _answers("births_total", ops.births_total(names), None, "births"),
@@ -133,8 +132,7 @@ def names_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deaths_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mortality job as a whole: validate once, then answer eight questions."""
-    shared_dir(spark)
-    deaths = _deaths(spark, tables_dir).checkpoint(eager=True)
+    deaths = materialize(_deaths(spark, tables_dir))
     return _report([
         _answers("female_deaths_in_june", ops.deaths_in_month(deaths), None, "n"),
         _answers("autopsies", ops.autopsy_count(deaths), None, "n"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators import fares as ops
-from ridgeline.session import new_output_dir, read_table
+from ridgeline.session import materialize, new_output_dir, read_table
 from ridgeline.sources.sinks import write_partitioned_text
 from ridgeline.sources.trips import fares_scan
 
@@ -38,10 +38,10 @@ def hourly_cell_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_hotspot_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw fares -> clean -> cells -> per-hour hotspots, written as one 3-line report per hour.
 
-    The hotspot table (at most 24 rows) is checkpointed once, then written and returned.
+    The hotspot table (at most 24 rows) is materialised once, then written and returned.
     """
     totals = ops.hourly_cell_totals(ops.fare_grid_cells(ops.clean_fares(_fares(spark, tables_dir))))
-    hotspots = ops.hourly_hotspots(totals).checkpoint(eager=True)
+    hotspots = materialize(ops.hourly_hotspots(totals))
     out = new_output_dir(spark, "hourly_hotspot_report")
     lines = ops.hotspot_report_lines(hotspots)
     write_partitioned_text(lines, "hour", F.col("value"), out)

@@ -1,7 +1,7 @@
 """Text-similarity, rating-similarity, recommendation and evaluation jobs.
 
 Inputs: ``item_texts`` (item records), ``user_ratings`` (rating events) and ``target_users``.
-Reused intermediate tables (effective ratings, the text similarity triangle) are checkpointed
+Reused intermediate tables (effective ratings, the text similarity triangle) are written
 to the shared folder once per job, which cuts their lineage and lets every later stage read
 them instead of recomputing them.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators import recommend as rec
 from ridgeline.operators import similarity as sim
 from ridgeline.operators import text
-from ridgeline.session import new_output_dir, read_table, shared_dir
+from ridgeline.session import materialize, new_output_dir, read_table
 from ridgeline.sources.records import items_scan, ratings_scan
 from ridgeline.sources.sinks import write_ranked_lists, write_triangle
 
@@ -25,8 +25,7 @@ SPLIT_SEED = 0
 
 
 def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _items(spark, tables_dir) -> DataFrame:

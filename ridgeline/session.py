@@ -32,3 +32,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder below the shared folder for one run of ``job``."""
     return os.path.join(shared_dir(spark), "outputs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
+
+    Cuts the lineage (later stages read the table instead of recomputing it, also after an
+    executor is lost) and, being columnar and compressed, is cheaper than a row checkpoint.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
