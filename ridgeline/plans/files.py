@@ -114,7 +114,7 @@ _SENSOR_VALID = f"""
     SELECT *, regexp_split_to_array(regexp_replace(line, '\\s+$', ''), '\\s+') AS f FROM sensor_lines
 """
 
-_SENSOR_GOOD = f"""
+VALID_SENSOR_LINES_SQL = f"""
     SELECT * FROM ({_SENSOR_VALID})
     WHERE len(f) >= 19 AND {_all('f', 0, 7, _INT, 'INTEGER')} AND {_all('f', 8, 18, _DEC, 'DOUBLE')}
 """
@@ -123,7 +123,7 @@ _POLLUTION_VALID = """
     SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM pollution_lines
 """
 
-_POLLUTION_GOOD = f"""
+VALID_POLLUTION_LINES_SQL = f"""
     SELECT * FROM ({_POLLUTION_VALID})
     WHERE len(f) >= 8 AND {_all('f', 0, 4, _INT, 'INTEGER')} AND {_all('f', 5, 6, _DEC, 'DOUBLE')}
 """
@@ -142,7 +142,7 @@ SELECT row_number() OVER (ORDER BY path, line_no) AS position, path, line_no, li
 SENSOR_SCAN_SQL = f"""
 SELECT file_name, line_no, CAST(f[1] AS INTEGER) AS station_id, CAST(f[8] AS BIGINT) AS epoch_s,
        to_timestamp(CAST(f[8] AS BIGINT)) AS event_ts, CAST(f[17] AS DOUBLE) AS solar_current, received_at
-FROM ({_SENSOR_GOOD})
+FROM ({VALID_SENSOR_LINES_SQL})
 """
 
 POLLUTION_SCAN_SQL = f"""
@@ -151,23 +151,23 @@ SELECT file_name, line_no, CAST(f[1] AS INTEGER) AS ozone, f[6] || ',' || f[7] A
        CASE WHEN regexp_full_match(f[8], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
             THEN try_strptime(f[8], '%Y-%m-%d %H:%M:%S') END AS event_ts,
        received_at
-FROM ({_POLLUTION_GOOD})
+FROM ({VALID_POLLUTION_LINES_SQL})
 """
 
 SENSOR_MERGE_SORTED_SQL = f"""
 SELECT row_number() OVER (ORDER BY epoch_s, line_out) AS position, epoch_s, line_out FROM (
   SELECT CAST(f[8] AS BIGINT) AS epoch_s, array_to_string(f, ',') AS line_out
-  FROM ({_SENSOR_GOOD}) WHERE ends_with(file_name, 'txt'))
+  FROM ({VALID_SENSOR_LINES_SQL}) WHERE ends_with(file_name, 'txt'))
 """
 
 POLLUTION_MERGE_SORTED_SQL = f"""
 SELECT row_number() OVER (ORDER BY ts_text, line_out) AS position, ts_text, line_out FROM (
   SELECT f[8] AS ts_text, array_to_string(f, ',') AS line_out
-  FROM ({_POLLUTION_GOOD}) WHERE ends_with(file_name, 'csv'))
+  FROM ({VALID_POLLUTION_LINES_SQL}) WHERE ends_with(file_name, 'csv'))
 """
 
 SENSOR_PAIR_MEANS_SQL = f"""
 SELECT CAST(f[1] AS INTEGER) AS station_id, SUM(CAST(f[17] AS DOUBLE)) / COUNT(*) AS mean_value,
        COUNT(*) AS n
-FROM ({_SENSOR_GOOD}) GROUP BY 1
+FROM ({VALID_SENSOR_LINES_SQL}) GROUP BY 1
 """
