@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators import recommend as rec
 from ridgeline.operators import similarity as sim
+from ridgeline.functions.text import STOP_WORDS
 from ridgeline.operators import text
 from ridgeline.session import materialize, new_output_dir, read_table
 from ridgeline.sources.records import items_scan, ratings_scan
@@ -259,3 +260,223 @@ def evaluate_user_loglikelihood_job(spark, tables_dir):
     test_users = test.select("user_id").distinct()
     train_users = train.select("user_id").distinct()
     return _evaluate_user_based(train, test, sim.user_loglikelihood(ratings, users=test_users, others=train_users))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests -------------------------
+
+_STOP_LIST = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
+
+ITEMS_SCAN_SQL = r"""
+SELECT item_id, regexp_replace(arg_max(body, record_no), '\r\n|\r|\n', '', 'g') AS text
+FROM item_texts GROUP BY item_id
+"""
+
+_NUMREF = "'&#([xX][0-9a-fA-F]+|[0-9]+);'"
+
+CLEAN_ITEM_TEXT_SQL = f"""
+WITH s AS (
+  SELECT item_id,
+         replace(replace(replace(replace(replace(
+           regexp_replace(lower(text), '<[^>]*>', '', 'g'),
+           '&amp;', chr(57344)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', '''') AS t
+  FROM ({ITEMS_SCAN_SQL})),
+p AS (
+  SELECT item_id, regexp_split_to_array(t, {_NUMREF}) AS parts,
+         list_transform(regexp_extract_all(t, {_NUMREF}, 1),
+           lambda r: CASE WHEN lower(r[1]) = 'x' THEN chr(CAST('0x' || r[2:] AS INTEGER))
+                          ELSE chr(CAST(r AS INTEGER)) END) AS refs
+  FROM s)
+SELECT item_id,
+       replace(array_to_string(list_transform(range(1, len(parts) + 1),
+                                              lambda i: parts[i] || coalesce(refs[i], '')), ''),
+               chr(57344), '&') AS text
+FROM p
+"""
+
+ITEM_TOKENS_SQL = f"""
+SELECT item_id, CAST(pos - 1 AS INTEGER) AS token_pos, term FROM (
+  SELECT item_id, unnest(toks) AS term, generate_subscripts(toks, 1) AS pos FROM (
+    SELECT item_id,
+           list_filter(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+'),
+                       lambda w: NOT list_contains({_STOP_LIST}, w)) AS toks
+    FROM ({CLEAN_ITEM_TEXT_SQL})))
+"""
+
+TERM_POSTINGS_SQL = f"""
+WITH t AS ({ITEM_TOKENS_SQL}),
+tf AS (SELECT term, item_id, COUNT(*) AS tf FROM t GROUP BY term, item_id),
+df AS (SELECT term, COUNT(*) AS df FROM tf GROUP BY term),
+dl AS (SELECT item_id, COUNT(*) AS dl FROM t GROUP BY item_id)
+SELECT term, item_id, tf, df, dl FROM tf JOIN df USING (term) JOIN dl USING (item_id)
+"""
+
+BM25_SCORES_SQL = f"""
+WITH p AS ({TERM_POSTINGS_SQL}),
+st AS (SELECT COUNT(*)::DOUBLE AS n, AVG(dl) AS avgdl FROM (SELECT DISTINCT item_id, dl FROM p)),
+w AS (SELECT term, item_id, tf,
+             ln(1 + (st.n - df + 0.5) / (df + 0.5)) * tf * 2.2
+               / (tf + 1.2 * (1 - 0.75 + 0.75 * dl / st.avgdl)) AS w
+      FROM p, st)
+SELECT q.item_id AS query_id, d.item_id AS item_id, SUM(q.tf * d.w) AS score
+FROM w q JOIN w d USING (term) GROUP BY q.item_id, d.item_id
+"""
+
+CONTENT_SIMILARITY_SQL = f"""
+WITH s AS ({BM25_SCORES_SQL}),
+n AS (SELECT s.query_id, s.item_id, s.score / d.score AS n
+      FROM s JOIN s d ON d.query_id = s.query_id AND d.item_id = s.query_id
+      WHERE s.query_id <> s.item_id)
+SELECT least(query_id, item_id) AS item_a, greatest(query_id, item_id) AS item_b, SUM(n) / 2 AS sim
+FROM n GROUP BY 1, 2 HAVING SUM(n) / 2 > 0
+"""
+
+MOST_SIMILAR_ITEMS_SQL = f"""
+WITH c AS ({CONTENT_SIMILARITY_SQL}),
+b AS (SELECT item_a AS item_id, item_b AS other_id, sim FROM c
+      UNION ALL SELECT item_b, item_a, sim FROM c)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY sim DESC, other_id) AS INTEGER) AS rank,
+       other_id, sim
+FROM b QUALIFY rank <= 1
+"""
+
+SIMILARITY_FILE_ROUNDTRIP_SQL = f"""
+WITH c AS ({CONTENT_SIMILARITY_SQL}),
+b AS (SELECT item_a, item_b, sim FROM c UNION ALL SELECT item_b, item_a, sim FROM c)
+SELECT item_a, item_b, sim FROM b
+UNION ALL SELECT DISTINCT item_a, item_a, 1.0::DOUBLE FROM b
+"""
+
+RATINGS_SCAN_SQL = """
+SELECT user_id, item_id, rating FROM user_ratings WHERE rating IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) = 1
+"""
+
+_COS_PAIRS = f"""
+  WITH r AS ({RATINGS_SCAN_SQL}),
+  nr AS (SELECT item_id, sqrt(SUM(rating * rating)) AS norm FROM r GROUP BY item_id),
+  d AS (SELECT a.item_id AS item_a, b.item_id AS item_b, SUM(a.rating * b.rating) AS dot
+        FROM r a JOIN r b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2)
+  SELECT item_a, item_b, dot / (na.norm * nb.norm) AS sim
+  FROM d JOIN nr na ON na.item_id = item_a JOIN nr nb ON nb.item_id = item_b
+  WHERE na.norm > 0 AND nb.norm > 0
+"""
+
+ITEM_COSINE_SQL = f"SELECT * FROM ({_COS_PAIRS}) WHERE item_a < item_b"
+
+_DEFINED_ITEMS = f"""
+  SELECT item_id FROM ({RATINGS_SCAN_SQL}) GROUP BY item_id HAVING sqrt(SUM(rating * rating)) > 0
+"""
+
+SIMILAR_ITEM_IDS_SQL = f"""
+WITH c AS ({_DEFINED_ITEMS}), req AS (SELECT DISTINCT item_id FROM item_texts WHERE item_id IN (SELECT item_id FROM c)),
+cos AS ({_COS_PAIRS})
+SELECT req.item_id, c.item_id AS other_id FROM req, c
+WHERE NOT EXISTS (SELECT 1 FROM cos WHERE cos.item_a = req.item_id AND cos.item_b = c.item_id AND cos.sim < 0)
+"""
+
+SIMILARITY_LOOKUP_SQL = f"""
+WITH p AS ({CONTENT_SIMILARITY_SQL}), cos AS ({_COS_PAIRS}), c AS ({_DEFINED_ITEMS})
+SELECT p.item_a, p.item_b,
+       CASE WHEN p.item_a IN (SELECT item_id FROM c) AND p.item_b IN (SELECT item_id FROM c)
+            THEN coalesce(cos.sim, 0.0) END AS sim
+FROM p LEFT JOIN cos ON cos.item_a = p.item_a AND cos.item_b = p.item_b
+"""
+
+_PEARSON_SUMS = f"""
+  WITH r AS ({RATINGS_SCAN_SQL}), t AS (SELECT DISTINCT user_id FROM target_users)
+  SELECT a.user_id AS user_a, b.user_id AS user_b, COUNT(*)::DOUBLE AS n,
+         SUM(a.rating) AS sx, SUM(b.rating) AS sy, SUM(a.rating * b.rating) AS sxy,
+         SUM(a.rating * a.rating) AS sxx, SUM(b.rating * b.rating) AS syy
+  FROM r a JOIN r b ON a.item_id = b.item_id AND a.user_id <> b.user_id
+  WHERE a.user_id IN (SELECT user_id FROM t) GROUP BY 1, 2
+"""
+
+USER_PEARSON_SQL = f"""
+SELECT user_a, user_b,
+       greatest(-1.0, least(1.0, (n * sxy - sx * sy) / sqrt((n * sxx - sx * sx) * (n * syy - sy * sy)))) AS sim
+FROM ({_PEARSON_SUMS})
+WHERE n * sxx - sx * sx > 1e-9 * n * sxx AND n * syy - sy * sy > 1e-9 * n * syy
+"""
+
+USER_NEIGHBORHOOD_SQL = f"SELECT * FROM ({USER_PEARSON_SQL}) WHERE sim >= 0.1"
+
+USER_LOGLIKELIHOOD_SQL = f"""
+WITH r AS (SELECT DISTINCT user_id, item_id FROM ({RATINGS_SCAN_SQL})),
+tot AS (SELECT COUNT(DISTINCT item_id)::DOUBLE AS n FROM r),
+cnt AS (SELECT user_id, COUNT(*)::DOUBLE AS c FROM r GROUP BY user_id),
+k AS (SELECT a.user_id AS user_a, b.user_id AS user_b, COUNT(*)::DOUBLE AS k11
+      FROM r a JOIN r b ON a.item_id = b.item_id AND a.user_id <> b.user_id
+      WHERE a.user_id IN (SELECT user_id FROM target_users) GROUP BY 1, 2),
+t AS (SELECT user_a, user_b, k11, ca.c AS ca, cb.c AS cb, tot.n AS n
+      FROM k JOIN cnt ca ON ca.user_id = user_a JOIN cnt cb ON cb.user_id = user_b, tot),
+g AS (SELECT user_a, user_b, greatest(0.0, 2 * (
+        CASE WHEN k11 > 0 THEN k11 * ln(k11 * n / (ca * cb)) ELSE 0 END
+      + CASE WHEN ca - k11 > 0 THEN (ca - k11) * ln((ca - k11) * n / (ca * (n - cb))) ELSE 0 END
+      + CASE WHEN cb - k11 > 0 THEN (cb - k11) * ln((cb - k11) * n / ((n - ca) * cb)) ELSE 0 END
+      + CASE WHEN n - ca - cb + k11 > 0 THEN (n - ca - cb + k11) * ln((n - ca - cb + k11) * n / ((n - ca) * (n - cb))) ELSE 0 END
+      )) AS g FROM t)
+SELECT user_a, user_b, 1 - 1 / (1 + g) AS sim FROM g
+"""
+
+_BOUNDS = f"(SELECT MIN(rating) AS lo, MAX(rating) AS hi FROM ({RATINGS_SCAN_SQL}))"
+
+
+def _top_n_sql(estimates: str, n: int) -> str:
+    return f"""
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank,
+       item_id, score
+FROM ({estimates}) QUALIFY rank <= {n}
+"""
+
+
+COSINE_RECOMMENDATIONS_SQL = _top_n_sql(f"""
+  WITH r AS ({RATINGS_SCAN_SQL}), cos AS ({_COS_PAIRS}), c AS ({_DEFINED_ITEMS}),
+  mine AS (SELECT * FROM r WHERE user_id IN (SELECT user_id FROM target_users)),
+  sup AS (SELECT user_id, COUNT(*) AS n FROM mine WHERE item_id IN (SELECT item_id FROM c) GROUP BY user_id),
+  s AS (SELECT m.user_id, cos.item_b AS item_id, SUM(cos.sim * m.rating) AS num, SUM(cos.sim) AS den
+        FROM mine m JOIN cos ON cos.item_a = m.item_id GROUP BY 1, 2)
+  SELECT s.user_id, s.item_id, least(b.hi, greatest(b.lo, num / den)) AS score
+  FROM s JOIN sup USING (user_id), {_BOUNDS} b
+  WHERE sup.n >= 2 AND den <> 0
+    AND NOT EXISTS (SELECT 1 FROM mine x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
+""", 100)
+
+CONTENT_RECOMMENDATIONS_SQL = _top_n_sql(f"""
+  WITH r AS ({RATINGS_SCAN_SQL}), c AS ({CONTENT_SIMILARITY_SQL}),
+  b2 AS (SELECT item_a AS j, item_b AS i, sim FROM c UNION ALL SELECT item_b, item_a, sim FROM c),
+  mine AS (SELECT * FROM r WHERE user_id IN (SELECT user_id FROM target_users)),
+  s AS (SELECT m.user_id, b2.i AS item_id, SUM(b2.sim * m.rating) AS num, SUM(b2.sim) AS den, COUNT(*) AS n
+        FROM mine m JOIN b2 ON b2.j = m.item_id GROUP BY 1, 2)
+  SELECT s.user_id, s.item_id, least(b.hi, greatest(b.lo, num / den)) AS score
+  FROM s, {_BOUNDS} b
+  WHERE n >= 2 AND den <> 0
+    AND NOT EXISTS (SELECT 1 FROM mine x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
+""", 10)
+
+USER_BASED_RECOMMENDATIONS_SQL = _top_n_sql(f"""
+  WITH r AS ({RATINGS_SCAN_SQL}), nb AS ({USER_NEIGHBORHOOD_SQL}),
+  s AS (SELECT nb.user_a AS user_id, r.item_id, SUM(nb.sim * r.rating) AS num, SUM(nb.sim) AS den, COUNT(*) AS n
+        FROM nb JOIN r ON r.user_id = nb.user_b GROUP BY 1, 2)
+  SELECT s.user_id, s.item_id, least(b.hi, greatest(b.lo, num / den)) AS score
+  FROM s, {_BOUNDS} b
+  WHERE n >= 2 AND den <> 0
+    AND NOT EXISTS (SELECT 1 FROM r x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
+""", 10)
+
+ITEM_PEARSON_BATCH_SQL = _top_n_sql(f"""
+  WITH r0 AS ({RATINGS_SCAN_SQL}),
+  r AS (SELECT user_id, item_id, rating - AVG(rating) OVER (PARTITION BY item_id) AS c, rating FROM r0),
+  nr AS (SELECT item_id, sqrt(SUM(c * c)) AS norm FROM r GROUP BY item_id),
+  d AS (SELECT a.item_id AS item_a, b.item_id AS item_b, SUM(a.c * b.c) AS dot
+        FROM r a JOIN r b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2),
+  sim AS (SELECT item_a, item_b, dot / (na.norm * nb.norm) AS sim
+          FROM d JOIN nr na ON na.item_id = item_a JOIN nr nb ON nb.item_id = item_b
+          WHERE na.norm > 0 AND nb.norm > 0),
+  kept AS (SELECT * FROM sim QUALIFY row_number() OVER (PARTITION BY item_a ORDER BY sim DESC, item_b) <= 100),
+  mine AS (SELECT * FROM r0 WHERE user_id IN (SELECT user_id FROM target_users)),
+  s AS (SELECT m.user_id, k.item_b AS item_id, SUM(k.sim * m.rating) AS num, SUM(abs(k.sim)) AS den, COUNT(*) AS n
+        FROM mine m JOIN kept k ON k.item_a = m.item_id GROUP BY 1, 2)
+  SELECT user_id, item_id, num / den AS score FROM s
+  WHERE n >= 2 AND den <> 0
+    AND NOT EXISTS (SELECT 1 FROM mine x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
+""", 10)
