@@ -480,3 +480,36 @@ ITEM_PEARSON_BATCH_SQL = _top_n_sql(f"""
   WHERE n >= 2 AND den <> 0
     AND NOT EXISTS (SELECT 1 FROM mine x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
 """, 10)
+
+HYBRID_SIMILARITY_SQL = f"""
+WITH cat AS ({_DEFINED_ITEMS}),
+kc AS (SELECT COUNT(*) AS kc FROM cat),
+cos AS ({_COS_PAIRS}),
+crow AS (SELECT c.item_id AS a, COUNT(cos.item_b) AS e, MIN(cos.sim) AS mn, MAX(cos.sim) AS mx
+         FROM cat c LEFT JOIN cos ON cos.item_a = c.item_id GROUP BY c.item_id),
+cr AS (SELECT a,
+              least(1.0, coalesce(mn, 1.0), CASE WHEN e + 1 < kc THEN 0.0 ELSE 1.0 END) AS lo,
+              greatest(1.0, coalesce(mx, 1.0), CASE WHEN e + 1 < kc THEN 0.0 ELSE 1.0 END) AS hi
+       FROM crow, kc),
+con AS ({CONTENT_SIMILARITY_SQL}),
+sym AS (SELECT item_a AS a, sim FROM con UNION ALL SELECT item_b, sim FROM con),
+tr AS (SELECT a, least(1.0, MIN(sim)) AS lo, greatest(1.0, MAX(sim)) AS hi FROM sym GROUP BY a)
+SELECT p.item_a, p.item_b,
+       {HYBRID_WEIGHT} * (coalesce(cos.sim, 0.0) - cr.lo) / (cr.hi - cr.lo)
+       + (1 - {HYBRID_WEIGHT}) * (p.sim - tr.lo) / (tr.hi - tr.lo) AS sim
+FROM con p JOIN cr ON cr.a = p.item_a JOIN tr ON tr.a = p.item_a
+LEFT JOIN cos ON cos.item_a = p.item_a AND cos.item_b = p.item_b
+WHERE p.item_b IN (SELECT item_id FROM cat) AND cr.hi > cr.lo AND tr.hi > tr.lo
+"""
+
+HYBRID_RECOMMENDATIONS_SQL = _top_n_sql(f"""
+  WITH r AS ({RATINGS_SCAN_SQL}), c AS ({HYBRID_SIMILARITY_SQL}),
+  b2 AS (SELECT item_a AS j, item_b AS i, sim FROM c UNION ALL SELECT item_b, item_a, sim FROM c),
+  mine AS (SELECT * FROM r WHERE user_id IN (SELECT user_id FROM target_users)),
+  s AS (SELECT m.user_id, b2.i AS item_id, SUM(b2.sim * m.rating) AS num, SUM(b2.sim) AS den, COUNT(*) AS n
+        FROM mine m JOIN b2 ON b2.j = m.item_id GROUP BY 1, 2)
+  SELECT s.user_id, s.item_id, least(b.hi, greatest(b.lo, num / den)) AS score
+  FROM s, {_BOUNDS} b
+  WHERE n >= 2 AND den <> 0
+    AND NOT EXISTS (SELECT 1 FROM mine x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
+""", 10)

@@ -28,6 +28,8 @@ CASES = [
     (R.content_recommendations_job, R.CONTENT_RECOMMENDATIONS_SQL),
     (R.user_based_recommendations_job, R.USER_BASED_RECOMMENDATIONS_SQL),
     (R.item_pearson_batch_recommendations_job, R.ITEM_PEARSON_BATCH_SQL),
+    (R.hybrid_similarity_matrix_job, R.HYBRID_SIMILARITY_SQL),
+    (R.hybrid_recommendations_job, R.HYBRID_RECOMMENDATIONS_SQL),
 ]
 
 
