@@ -50,6 +50,7 @@ def cooccurrence_sums(
     products: dict[str, tuple[str | None, str | None]],
     rows_per_chunk: int = 2048,
     cols_per_block: int = 512,
+    max_blocks: int = 64,
 ) -> DataFrame:
     """Sums over shared rows for every (left column a, right column b) sharing at least one row.
 
@@ -57,6 +58,9 @@ def cooccurrence_sums(
     (row, col). ``products`` maps an output name to a pair (left feature, right feature); a
     feature of ``None`` stands for 1 (presence). Returns ``col_a, col_b, n`` plus one double
     column per product. Pairs with ``a == b`` are included when both sides contain them.
+
+    ``max_blocks`` caps how often an entry is replicated; beyond it blocks get wider, and
+    wide, sparse tiles are summed pair by pair instead of as dense products.
     """
     left_feats = sorted({lf for lf, _ in products.values() if lf})
     right_feats = sorted({rf for _, rf in products.values() if rf})
@@ -65,8 +69,8 @@ def cooccurrence_sums(
     rows_l, cols_l = _approx_distinct(left, row, col)
     rows_r, cols_r = _approx_distinct(right, row, col)
     chunks = max(1, math.ceil(max(rows_l, rows_r) / rows_per_chunk))
-    blocks_l = max(1, math.ceil(cols_l / cols_per_block))
-    blocks_r = max(1, math.ceil(cols_r / cols_per_block))
+    blocks_l = min(max_blocks, max(1, math.ceil(cols_l / cols_per_block)))
+    blocks_r = min(max_blocks, max(1, math.ceil(cols_r / cols_per_block)))
 
     row_type = left.schema[row].dataType
     col_type = left.schema[col].dataType
@@ -110,29 +114,13 @@ def cooccurrence_sums(
         lrow, rrow = row_codes[: len(lpart)], row_codes[len(lpart):]
         lcol, lkeys = pd.factorize(lpart["_col"])
         rcol, rkeys = pd.factorize(rpart["_col"])
-
-        def dense(rows, cols, width, values):
-            m = np.zeros((n_rows, width))
-            m[rows, cols] = values
-            return m
-
-        lpres = dense(lrow, lcol, len(lkeys), 1.0)
-        rpres = dense(rrow, rcol, len(rkeys), 1.0)
-        lmats = [dense(lrow, lcol, len(lkeys), lpart[f"v{i}"].to_numpy()) for i in range(len(left_feats))]
-        rmats = [dense(rrow, rcol, len(rkeys), rpart[f"v{i}"].to_numpy()) for i in range(len(right_feats))]
-
-        shared = lpres.T @ rpres
-        ia, ib = np.nonzero(shared > 0.5)
-        out = {
-            "col_a": np.asarray(lkeys)[ia],
-            "col_b": np.asarray(rkeys)[ib],
-            "n": np.rint(shared[ia, ib]).astype(np.int64),
-        }
-        for name, (li, ri) in zip(names, spec):
-            a = lmats[li] if li is not None else lpres
-            b = rmats[ri] if ri is not None else rpres
-            out[name] = (a.T @ b)[ia, ib]
-        return pd.DataFrame(out)
+        lvals = [lpart[f"v{i}"].to_numpy(dtype=float) for i in range(len(left_feats))]
+        rvals = [rpart[f"v{i}"].to_numpy(dtype=float) for i in range(len(right_feats))]
+        n_pairs = int(np.dot(np.bincount(lrow, minlength=n_rows), np.bincount(rrow, minlength=n_rows)))
+        dense_cost = n_rows * len(lkeys) * len(rkeys)
+        if n_pairs * 8 < dense_cost:
+            return _sparse_tile(lrow, lcol, lvals, rrow, rcol, rvals, lkeys, rkeys, names, spec)
+        return _dense_tile(n_rows, lrow, lcol, lvals, rrow, rcol, rvals, lkeys, rkeys, names, spec)
 
     partial = tiles_input.groupBy("_chunk", "_lb", "_rb").applyInPandas(tile, out_schema)
     if chunks == 1:
@@ -140,3 +128,63 @@ def cooccurrence_sums(
     return partial.groupBy("col_a", "col_b").agg(
         F.sum("n").alias("n"), *[F.sum(n).alias(n) for n in names]
     )
+
+
+def _dense_tile(n_rows, lrow, lcol, lvals, rrow, rcol, rvals, lkeys, rkeys, names, spec) -> pd.DataFrame:
+    """Products as dense matrix multiplications over the tile's rows."""
+
+    def dense(rows, cols, width, values):
+        m = np.zeros((n_rows, width))
+        m[rows, cols] = values
+        return m
+
+    lpres = dense(lrow, lcol, len(lkeys), 1.0)
+    rpres = dense(rrow, rcol, len(rkeys), 1.0)
+    lmats = [dense(lrow, lcol, len(lkeys), v) for v in lvals]
+    rmats = [dense(rrow, rcol, len(rkeys), v) for v in rvals]
+    shared = lpres.T @ rpres
+    ia, ib = np.nonzero(shared > 0.5)
+    out = {
+        "col_a": np.asarray(lkeys)[ia],
+        "col_b": np.asarray(rkeys)[ib],
+        "n": np.rint(shared[ia, ib]).astype(np.int64),
+    }
+    for name, (li, ri) in zip(names, spec):
+        a = lmats[li] if li is not None else lpres
+        b = rmats[ri] if ri is not None else rpres
+        out[name] = (a.T @ b)[ia, ib]
+    return pd.DataFrame(out)
+
+
+def _sparse_tile(lrow, lcol, lvals, rrow, rcol, rvals, lkeys, rkeys, names, spec) -> pd.DataFrame:
+    """Products for sparse tiles: pair each left entry with the right entries of its row, then
+    add the pair contributions per (a, b). Memory is linear in the tile's pair count."""
+    lorder = np.argsort(lrow, kind="stable")
+    rorder = np.argsort(rrow, kind="stable")
+    lrow_s = lrow[lorder]
+    rrow_s = rrow[rorder]
+    n_rows = int(max(lrow.max(), rrow.max())) + 1
+    r_count = np.bincount(rrow_s, minlength=n_rows)
+    r_start = np.concatenate(([0], np.cumsum(r_count)[:-1]))
+    reps = r_count[lrow_s]
+    total = int(reps.sum())
+    left_i = np.repeat(np.arange(len(lrow_s)), reps)
+    first = np.repeat(np.cumsum(reps) - reps, reps)
+    right_i = np.repeat(r_start[lrow_s], reps) + (np.arange(total) - first)
+    li = lorder[left_i]
+    ri = rorder[right_i]
+    key = lcol[li].astype(np.int64) * len(rkeys) + rcol[ri].astype(np.int64)
+    uniq, inverse = np.unique(key, return_inverse=True)
+    out = {
+        "col_a": np.asarray(lkeys)[uniq // len(rkeys)],
+        "col_b": np.asarray(rkeys)[uniq % len(rkeys)],
+        "n": np.bincount(inverse, minlength=len(uniq)).astype(np.int64),
+    }
+    for name, (lf, rf) in zip(names, spec):
+        w = np.ones(total)
+        if lf is not None:
+            w = w * lvals[lf][li]
+        if rf is not None:
+            w = w * rvals[rf][ri]
+        out[name] = np.bincount(inverse, weights=w, minlength=len(uniq))
+    return pd.DataFrame(out)

@@ -121,11 +121,11 @@ def test_clean_text_order_of_steps(spark):
     assert got == "a &b <i> &lt; é &nbsp;"
 
 
-@pytest.mark.parametrize("chunk,block", [(1, 1), (2, 2), (4096, 4096)])
-def test_cooccurrence_tiles_do_not_change_results(spark, ratings, chunk, block):
+@pytest.mark.parametrize("chunk,block,max_blocks", [(1, 1, 64), (2, 2, 64), (4096, 4096, 64), (1, 1, 1)])
+def test_cooccurrence_tiles_do_not_change_results(spark, ratings, chunk, block, max_blocks):
     entries = ratings.select("user_id", "item_id", F.col("rating").alias("v"))
     got = cooccurrence_sums(entries, entries, "user_id", "item_id", {"dot": ("v", "v")},
-                            rows_per_chunk=chunk, cols_per_block=block)
+                            rows_per_chunk=chunk, cols_per_block=block, max_blocks=max_blocks)
     dots = {(r["col_a"], r["col_b"]): (r["n"], r["dot"]) for r in got.collect()}
     # brute force over all pairs of entries sharing a user
     expected = {}
@@ -148,3 +148,28 @@ def test_holdout_split_is_deterministic_and_disjoint(spark, ratings):
         per_user.setdefault(r["user_id"], set()).add(r["split"])
     keys = [(r["user_id"], r["item_id"]) for r in a.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_sparse_and_dense_tiles_agree():
+    import numpy as np
+
+    from ridgeline.operators.cooccurrence import _dense_tile, _sparse_tile
+
+    rng = np.random.default_rng(3)
+    n = 400
+    lrow, lcol = rng.integers(0, 50, n), rng.integers(0, 30, n)
+    keep = np.unique(lrow * 100 + lcol, return_index=True)[1]
+    lrow, lcol = lrow[keep], lcol[keep]
+    rrow, rcol = rng.integers(0, 50, n), rng.integers(0, 20, n)
+    keep = np.unique(rrow * 100 + rcol, return_index=True)[1]
+    rrow, rcol = rrow[keep], rcol[keep]
+    lv, rv = [rng.normal(size=len(lrow))], [rng.normal(size=len(rrow))]
+    lkeys, rkeys = np.arange(30) + 1000, np.arange(20) + 2000
+    spec = [(0, 0), (0, None), (None, 0)]
+    names = ["xy", "x", "y"]
+    dense = _dense_tile(50, lrow, lcol, lv, rrow, rcol, rv, lkeys, rkeys, names, spec)
+    sparse = _sparse_tile(lrow, lcol, lv, rrow, rcol, rv, lkeys, rkeys, names, spec)
+    d = dense.sort_values(["col_a", "col_b"]).reset_index(drop=True)
+    s = sparse.sort_values(["col_a", "col_b"]).reset_index(drop=True)
+    assert (d[["col_a", "col_b", "n"]].to_numpy() == s[["col_a", "col_b", "n"]].to_numpy()).all()
+    assert np.allclose(d[names].to_numpy(), s[names].to_numpy())
