@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from ridgeline.operators import fares as fare_ops
 from ridgeline.operators import trips as trip_ops
