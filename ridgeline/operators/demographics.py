@@ -167,3 +167,17 @@ def cohort_monthly_profile(deaths: DataFrame, ages: tuple[int, int] = (45, 65))
         "n_deaths",
         F.when(F.col("_men") > 0, F.col("_married") / F.col("_men")).cast("double").alias("married_share"),
     ).orderBy("month_of_death")
+
+
+def unisex_names(names: DataFrame) -> DataFrame:
+    """Names (exact text) recorded with both gender 'F' and 'M', with their births per gender
+    and the female share of the two."""
+    births = F.col("births").cast("bigint")
+    per_name = names.groupBy("name").agg(
+        F.sum(F.when(F.col("gender") == "F", births)).alias("female_births"),
+        F.sum(F.when(F.col("gender") == "M", births)).alias("male_births"),
+    )
+    return per_name.filter(F.col("female_births").isNotNull() & F.col("male_births").isNotNull()).select(
+        "name", "female_births", "male_births",
+        (F.col("female_births") / (F.col("female_births") + F.col("male_births"))).alias("female_share"),
+    )

@@ -96,3 +96,14 @@ def hotspot_report_lines(hotspots: DataFrame) -> DataFrame:
             F.concat(F.lit("amount: "), amount_cell, F.lit(" "), F.col("total_amount").cast("string")),
         ).alias("value"),
     )
+
+
+def payment_mix(clean: DataFrame) -> DataFrame:
+    """Per payment type and pickup hour: trips, exact revenue and exact tips over clean fares."""
+    return clean.groupBy(
+        "payment_type", F.substring("pickup_datetime", 12, 2).cast("int").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.sum(_cents("total_amount")).cast("decimal(18,2)").alias("revenue"),
+        F.sum(_cents("tip_amount")).cast("decimal(18,2)").alias("tips"),
+    )

@@ -35,3 +35,14 @@ def station_means(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("station_id").agg(
         (F.sum("value") / F.count(F.lit(1))).alias("mean_value"), F.count(F.lit(1)).alias("n")
     )
+
+
+def station_daily_profile(readings: DataFrame) -> DataFrame:
+    """Per station and UTC day of the reading: valid readings and min, max, mean solar current."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("epoch_s") / 86400).cast("int")).alias("day")
+    return readings.groupBy("station_id", day).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min("solar_current").alias("min_solar"),
+        F.max("solar_current").alias("max_solar"),
+        F.avg("solar_current").alias("mean_solar"),
+    )

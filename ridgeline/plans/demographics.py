@@ -96,6 +96,10 @@ def cohort_monthly_profile_job(spark, tables_dir):
     return ops.cohort_monthly_profile(_deaths(spark, tables_dir))
 
 
+def unisex_names_job(spark, tables_dir):
+    return ops.unisex_names(_names(spark, tables_dir))
+
+
 # Whole-job reports -------------------------------------------------------------------------
 
 def _answers(question: str, df: DataFrame, key: str | None, value: str) -> DataFrame:
@@ -206,3 +210,10 @@ SELECT month_of_death,
          / COUNT(*) FILTER (WHERE sex IS NOT DISTINCT FROM 'M') END AS married_share
 FROM {_VALID_DEATHS} WHERE detail_age BETWEEN 45 AND 65 GROUP BY month_of_death
 """
+UNISEX_NAMES_SQL = f"""
+SELECT name, female_births, male_births, CAST(female_births AS DOUBLE) / (female_births + male_births) AS female_share
+FROM (SELECT name, CAST(SUM(births) FILTER (WHERE gender = 'F') AS BIGINT) AS female_births,
+             CAST(SUM(births) FILTER (WHERE gender = 'M') AS BIGINT) AS male_births
+      FROM {_VALID_NAMES} GROUP BY name)
+WHERE female_births IS NOT NULL AND male_births IS NOT NULL
+"""

@@ -48,6 +48,11 @@ def hourly_hotspot_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return hotspots
 
 
+def fare_payment_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and tips per payment type and pickup hour over clean fares."""
+    return ops.payment_mix(ops.clean_fares(_fares(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB) over the input tables, used by the tests -------------------------
 
 _VALID_FARES = """
@@ -109,3 +114,10 @@ h AS (SELECT hour, CAST(SUM(n_trips) AS BIGINT) AS total_trips,
 SELECT h.hour, a.top_trips_cell, h.total_trips, b.top_amount_cell, h.total_amount
 FROM h JOIN a USING (hour) JOIN b USING (hour)
 """
+
+FARE_PAYMENT_MIX_SQL = f"""
+SELECT payment_type, CAST(substr(pickup_datetime, 12, 2) AS INTEGER) AS hour, COUNT(*) AS n_trips,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue,
+       CAST(SUM(CAST(tip_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS tips
+FROM ({_CLEAN_FARES}) GROUP BY 1, 2
+"""

@@ -84,6 +84,11 @@ def sensor_pair_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.station_means(pairs)
 
 
+def station_daily_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and UTC day: valid readings and the range and mean of solar current."""
+    return ops.station_daily_profile(sensor_scan(read_table(spark, tables_dir, "sensor_lines")))
+
+
 # Reference SQL (DuckDB) over the input tables, used by the tests -------------------------
 
 _CORPUS_LINES = r"""
@@ -171,3 +176,11 @@ SELECT CAST(f[1] AS INTEGER) AS station_id, SUM(CAST(f[17] AS DOUBLE)) / COUNT(*
        COUNT(*) AS n
 FROM ({VALID_SENSOR_LINES_SQL}) GROUP BY 1
 """
+
+STATION_DAILY_PROFILE_SQL = f"""
+SELECT CAST(f[1] AS INTEGER) AS station_id,
+       CAST(DATE '1970-01-01' + CAST(floor(CAST(f[8] AS BIGINT) / 86400) AS INTEGER) AS DATE) AS day,
+       COUNT(*) AS n_readings, MIN(CAST(f[17] AS DOUBLE)) AS min_solar, MAX(CAST(f[17] AS DOUBLE)) AS max_solar,
+       AVG(CAST(f[17] AS DOUBLE)) AS mean_solar
+FROM ({VALID_SENSOR_LINES_SQL}) GROUP BY 1, 2
+"""

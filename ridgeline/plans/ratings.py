@@ -140,6 +140,11 @@ def holdout_split_job(spark, tables_dir):
     return rec.holdout_split(_ratings(spark, tables_dir), seed=SPLIT_SEED)
 
 
+def item_rating_profile_job(spark, tables_dir):
+    """Per item: number of raters and the mean and range of its effective ratings."""
+    return rec.item_rating_profile(_ratings(spark, tables_dir))
+
+
 # Recommendations -------------------------------------------------------------------------
 
 
@@ -513,3 +518,9 @@ HYBRID_RECOMMENDATIONS_SQL = _top_n_sql(f"""
   WHERE n >= 2 AND den <> 0
     AND NOT EXISTS (SELECT 1 FROM mine x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
 """, 10)
+
+ITEM_RATING_PROFILE_SQL = f"""
+SELECT item_id, COUNT(*) AS n_ratings, AVG(rating) AS mean_rating, MIN(rating) AS min_rating,
+       MAX(rating) AS max_rating
+FROM ({RATINGS_SCAN_SQL}) GROUP BY item_id
+"""

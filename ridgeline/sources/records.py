@@ -51,3 +51,17 @@ def ratings_scan(user_ratings: DataFrame) -> DataFrame:
         .agg(latest.alias("_latest"))
         .select("user_id", "item_id", F.col("_latest.rating").alias("rating"))
     )
+
+
+def rating_triples(lines: DataFrame, sep: str = r"[\s,]+") -> DataFrame:
+    """Parse text lines 'user item rating' (white space or commas between fields).
+
+    Blank lines are skipped; a line whose three fields do not parse gives no row.
+    """
+    fields = F.split(F.trim(F.col("value")), sep)
+    parsed = lines.filter(F.trim(F.col("value")) != "").select(
+        F.get(fields, 0).try_cast("bigint").alias("user_id"),
+        F.get(fields, 1).try_cast("bigint").alias("item_id"),
+        F.get(fields, 2).try_cast("double").alias("rating"),
+    )
+    return parsed.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull())

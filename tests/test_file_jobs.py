@@ -17,6 +17,7 @@ CASES = [
     (files.sensor_merge_sorted_job, files.SENSOR_MERGE_SORTED_SQL),
     (files.pollution_merge_sorted_job, files.POLLUTION_MERGE_SORTED_SQL),
     (files.sensor_pair_means_job, files.SENSOR_PAIR_MEANS_SQL),
+    (files.station_daily_profile_job, files.STATION_DAILY_PROFILE_SQL),
 ]
 
 

@@ -30,6 +30,7 @@ CASES = [
     (R.item_pearson_batch_recommendations_job, R.ITEM_PEARSON_BATCH_SQL),
     (R.hybrid_similarity_matrix_job, R.HYBRID_SIMILARITY_SQL),
     (R.hybrid_recommendations_job, R.HYBRID_RECOMMENDATIONS_SQL),
+    (R.item_rating_profile_job, R.ITEM_RATING_PROFILE_SQL),
 ]
 
 

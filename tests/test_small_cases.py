@@ -168,3 +168,11 @@ def test_approximate_counts_are_close(spark, tables_dir):
     assert per_exact.keys() == per_approx.keys()
     for k in per_exact:
         assert abs(per_approx[k] - per_exact[k]) <= 0.02 * per_exact[k]
+
+
+def test_rating_triples_from_text(spark):
+    lines = spark.createDataFrame([("1 10 4.5",), ("",), ("2,11,-3",), ("  3\t12   0.25 ",), ("x 1 2",)], "value string")
+    from ridgeline.sources.records import rating_triples
+
+    got = sorted(tuple(r) for r in rating_triples(lines).collect())
+    assert got == [(1, 10, 4.5), (2, 11, -3.0), (3, 12, 0.25)]
