@@ -1,6 +1,6 @@
 """Baby-name and mortality questions over validated records.
 
-Sex predicates differ by question, as the original jobs wrote them: "male" means "not exactly
+Sex predicates differ by question, and each question keeps its own: "male" means "not exactly
 'F'" for the top male names and the cohort counts (so NULL and other codes count), but "exactly
 'M'" for the weekday peak and the married share.
 
