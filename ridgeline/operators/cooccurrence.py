@@ -29,13 +29,19 @@ columns is moderate (a catalog of items, a bounded set of target users).
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The tile functions run in Python workers; ship them by value so the workers need NumPy and
+# pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _approx_distinct(df: DataFrame, *cols: str) -> list[int]:
     row = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).collect()[0]

@@ -219,10 +219,8 @@ def _split(spark, tables_dir):
 
 
 def _evaluate_item_based(train, test, triangle):
-    bounds = rec.rating_bounds(train)
-    test_users = test.select("user_id").distinct()
-    est = rec.item_based_estimates(train.join(test_users, "user_id"), text.both_ways(triangle), bounds)
-    return rec.rmse(est.join(test.select("user_id", "item_id"), ["user_id", "item_id"], "left_semi"), test)
+    est = rec.requested_item_estimates(test, train, text.both_ways(triangle), rec.rating_bounds(train))
+    return rec.rmse(est, test)
 
 
 def evaluate_item_content_job(spark, tables_dir):
@@ -238,12 +236,12 @@ def evaluate_item_hybrid_job(spark, tables_dir):
 def evaluate_item_cosine_job(spark, tables_dir):
     """Cosine from all effective ratings, estimates from the training ratings."""
     ratings, train, test = _split(spark, tables_dir)
-    test_users = test.select("user_id").distinct()
-    est = rec.item_cosine_estimates(
-        train.join(test_users, "user_id"), sim.item_cosine_pairs(ratings), sim.defined_items(ratings),
-        rec.rating_bounds(train),
+    cos = sim.item_cosine_pairs(ratings).select(
+        F.col("item_a").alias("item_id"), F.col("item_b").alias("other_id"), "sim"
     )
-    return rec.rmse(est.join(test.select("user_id", "item_id"), ["user_id", "item_id"], "left_semi"), test)
+    support = rec.cosine_support(train, sim.defined_items(ratings))
+    est = rec.requested_item_estimates(test, train, cos, rec.rating_bounds(train), support=support)
+    return rec.rmse(est, test)
 
 
 def _evaluate_user_based(train, test, user_sim):
