@@ -73,7 +73,7 @@ def cooccurrence_sums(
     slots = max(len(left_feats), len(right_feats), 1)
 
     rows_l, cols_l = _approx_distinct(left, row, col)
-    rows_r, cols_r = _approx_distinct(right, row, col)
+    rows_r, cols_r = (rows_l, cols_l) if right is left else _approx_distinct(right, row, col)
     chunks = max(1, math.ceil(max(rows_l, rows_r) / rows_per_chunk))
     blocks_l = min(max_blocks, max(1, math.ceil(cols_l / cols_per_block)))
     blocks_r = min(max_blocks, max(1, math.ceil(cols_r / cols_per_block)))
