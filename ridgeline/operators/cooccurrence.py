@@ -78,7 +78,6 @@ def cooccurrence_sums(
     blocks_l = min(max_blocks, max(1, math.ceil(cols_l / cols_per_block)))
     blocks_r = min(max_blocks, max(1, math.ceil(cols_r / cols_per_block)))
 
-    row_type = left.schema[row].dataType
     col_type = left.schema[col].dataType
 
     def tag(df: DataFrame, side: int, feats: list[str]) -> DataFrame:
@@ -162,9 +161,15 @@ def _dense_tile(n_rows, lrow, lcol, lvals, rrow, rcol, rvals, lkeys, rkeys, name
     return pd.DataFrame(out)
 
 
+# Pair contributions handled at once by the sparse path; larger tiles are summed in batches.
+_PAIR_BATCH = 4_000_000
+
+
 def _sparse_tile(lrow, lcol, lvals, rrow, rcol, rvals, lkeys, rkeys, names, spec) -> pd.DataFrame:
     """Products for sparse tiles: pair each left entry with the right entries of its row, then
-    add the pair contributions per (a, b). Memory is linear in the tile's pair count."""
+    add the contributions per (a, b). Left entries are taken in batches of about
+    ``_PAIR_BATCH`` pair contributions, so memory stays bounded by the batch plus the distinct
+    pairs of the tile."""
     lorder = np.argsort(lrow, kind="stable")
     rorder = np.argsort(rrow, kind="stable")
     lrow_s = lrow[lorder]
@@ -172,25 +177,48 @@ def _sparse_tile(lrow, lcol, lvals, rrow, rcol, rvals, lkeys, rkeys, names, spec
     n_rows = int(max(lrow.max(), rrow.max())) + 1
     r_count = np.bincount(rrow_s, minlength=n_rows)
     r_start = np.concatenate(([0], np.cumsum(r_count)[:-1]))
-    reps = r_count[lrow_s]
-    total = int(reps.sum())
-    left_i = np.repeat(np.arange(len(lrow_s)), reps)
-    first = np.repeat(np.cumsum(reps) - reps, reps)
-    right_i = np.repeat(r_start[lrow_s], reps) + (np.arange(total) - first)
-    li = lorder[left_i]
-    ri = rorder[right_i]
-    key = lcol[li].astype(np.int64) * len(rkeys) + rcol[ri].astype(np.int64)
-    uniq, inverse = np.unique(key, return_inverse=True)
+    reps_all = r_count[lrow_s]
+    width = len(rkeys)
+    ends = np.cumsum(reps_all)
+    cuts = np.searchsorted(ends, np.arange(_PAIR_BATCH, int(ends[-1]) if len(ends) else 0, _PAIR_BATCH))
+    bounds = [0, *sorted(set(int(c) + 1 for c in cuts)), len(lrow_s)]
+
+    partial_keys, partial_n, partial_sums = [], [], []
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        if hi <= lo:
+            continue
+        reps = reps_all[lo:hi]
+        total = int(reps.sum())
+        if total == 0:
+            continue
+        left_i = np.repeat(np.arange(lo, hi), reps)
+        first = np.repeat(np.cumsum(reps) - reps, reps)
+        right_i = np.repeat(r_start[lrow_s[lo:hi]], reps) + (np.arange(total) - first)
+        li = lorder[left_i]
+        ri = rorder[right_i]
+        key = lcol[li].astype(np.int64) * width + rcol[ri].astype(np.int64)
+        uniq, inverse = np.unique(key, return_inverse=True)
+        partial_keys.append(uniq)
+        partial_n.append(np.bincount(inverse, minlength=len(uniq)))
+        sums = []
+        for lf, rf in spec:
+            w = np.ones(total)
+            if lf is not None:
+                w = w * lvals[lf][li]
+            if rf is not None:
+                w = w * rvals[rf][ri]
+            sums.append(np.bincount(inverse, weights=w, minlength=len(uniq)))
+        partial_sums.append(sums)
+
+    if not partial_keys:
+        return pd.DataFrame({"col_a": [], "col_b": [], "n": [], **{n: [] for n in names}})
+    keys = np.concatenate(partial_keys)
+    uniq, inverse = np.unique(keys, return_inverse=True)
     out = {
-        "col_a": np.asarray(lkeys)[uniq // len(rkeys)],
-        "col_b": np.asarray(rkeys)[uniq % len(rkeys)],
-        "n": np.bincount(inverse, minlength=len(uniq)).astype(np.int64),
+        "col_a": np.asarray(lkeys)[uniq // width],
+        "col_b": np.asarray(rkeys)[uniq % width],
+        "n": np.bincount(inverse, weights=np.concatenate(partial_n), minlength=len(uniq)).round().astype(np.int64),
     }
-    for name, (lf, rf) in zip(names, spec):
-        w = np.ones(total)
-        if lf is not None:
-            w = w * lvals[lf][li]
-        if rf is not None:
-            w = w * rvals[rf][ri]
-        out[name] = np.bincount(inverse, weights=w, minlength=len(uniq))
+    for k, name in enumerate(names):
+        out[name] = np.bincount(inverse, weights=np.concatenate([p[k] for p in partial_sums]), minlength=len(uniq))
     return pd.DataFrame(out)

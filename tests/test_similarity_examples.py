@@ -173,3 +173,22 @@ def test_sparse_and_dense_tiles_agree():
     s = sparse.sort_values(["col_a", "col_b"]).reset_index(drop=True)
     assert (d[["col_a", "col_b", "n"]].to_numpy() == s[["col_a", "col_b", "n"]].to_numpy()).all()
     assert np.allclose(d[names].to_numpy(), s[names].to_numpy())
+
+
+def test_sparse_tile_batches_do_not_change_sums(monkeypatch):
+    import numpy as np
+
+    from ridgeline.operators import cooccurrence as co
+
+    rng = np.random.default_rng(5)
+    lrow, lcol = np.repeat(np.arange(40), 5), np.tile(np.arange(5), 40)
+    rrow, rcol = np.repeat(np.arange(40), 7), np.tile(np.arange(7), 40)
+    lv, rv = [rng.normal(size=len(lrow))], [rng.normal(size=len(rrow))]
+    args = (lrow, lcol, lv, rrow, rcol, rv, np.arange(5), np.arange(7), ["xy"], [(0, 0)])
+    whole = co._sparse_tile(*args)
+    monkeypatch.setattr(co, "_PAIR_BATCH", 13)
+    batched = co._sparse_tile(*args)
+    a = whole.sort_values(["col_a", "col_b"]).reset_index(drop=True)
+    b = batched.sort_values(["col_a", "col_b"]).reset_index(drop=True)
+    assert (a["n"] == b["n"]).all() and (a["n"] == 40).all()
+    assert np.allclose(a["xy"], b["xy"])
