@@ -27,8 +27,9 @@ _AMP_MARK = "\ue000"
 def _code_point_text(ref: Column) -> Column:
     """The character of a numeric reference body ('233' or 'xE9'), via its UTF-32 bytes."""
     is_hex = F.lower(F.substring(ref, 1, 1)) == "x"
-    code = F.when(is_hex, F.conv(F.substring(ref, 2, 16), 16, 10)).otherwise(ref).cast("bigint")
-    valid = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    digits = F.when(is_hex, F.conv(F.substring(ref, 2, 1 << 16), 16, 10)).otherwise(ref)
+    code = digits.try_cast("bigint")
+    valid = F.coalesce((code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF), F.lit(False))
     return F.when(
         valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
     ).otherwise(F.concat(F.lit("&#"), ref, F.lit(";")))

@@ -176,3 +176,13 @@ def test_rating_triples_from_text(spark):
 
     got = sorted(tuple(r) for r in rating_triples(lines).collect())
     assert got == [(1, 10, 4.5), (2, 11, -3.0), (3, 12, 0.25)]
+
+
+def test_out_of_range_character_references_stay_as_written(spark):
+    from ridgeline.operators.text import clean_item_text
+
+    items = spark.createDataFrame(
+        [(1, "a&#99999999999999999999999;b &#x110000; &#0; &#65;&#x42;")], "item_id bigint, text string"
+    )
+    got = clean_item_text(items).collect()[0]["text"]
+    assert got == "a&#99999999999999999999999;b &#x110000; &#0; AB"
