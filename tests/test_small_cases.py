@@ -1,4 +1,8 @@
-"""Boundary cases with known answers, on rows the tests build."""
+"""Boundary cases with known answers, on rows the tests build.
+
+All records here (trips, fares, log lines, CSV lines, file bytes) are made up for the tests,
+including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 
@@ -93,6 +97,7 @@ def _lines(spark, texts):
 
 
 def test_sensor_lines_validation(spark):
+    # made-up log lines, most of them malformed on purpose
     good = "1 2025 2 1 0 0 0 1738368000 " + " ".join(f"{i}.5" for i in range(11))
     texts = [
         good,
@@ -113,6 +118,7 @@ def test_sensor_lines_validation(spark):
 
 
 def test_pollution_station_keys_keep_their_text(spark):
+    # made-up CSV lines, some malformed on purpose
     header = "ozone,particulates,carbon_monoxide,sulfur_dioxide,nitrogen_dioxide,longitude,latitude,timestamp"
     texts = [
         header,
