@@ -107,3 +107,18 @@ def payment_mix(clean: DataFrame) -> DataFrame:
         F.sum(_cents("total_amount")).cast("decimal(18,2)").alias("revenue"),
         F.sum(_cents("tip_amount")).cast("decimal(18,2)").alias("tips"),
     )
+
+
+def tip_share_by_cell(cells_with_fares: DataFrame, payment_type: str = "CRD") -> DataFrame:
+    """Per pickup cell, over clean fares paid with ``payment_type``: trips, exact fare and tip
+    sums, and tips as a share of fares (NULL when the fares sum to 0)."""
+    rows = cells_with_fares.filter(F.col("payment_type") == payment_type)
+    sums = rows.groupBy("cell_x", "cell_y", "cell").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.sum(_cents("fare_amount")).cast("decimal(18,2)").alias("fares"),
+        F.sum(_cents("tip_amount")).cast("decimal(18,2)").alias("tips"),
+    )
+    return sums.select(
+        "cell_x", "cell_y", "cell", "n_trips", "fares", "tips",
+        F.when(F.col("fares") != 0, F.col("tips").cast("double") / F.col("fares").cast("double")).alias("tip_share"),
+    )

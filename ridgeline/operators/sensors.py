@@ -46,3 +46,17 @@ def station_daily_profile(readings: DataFrame) -> DataFrame:
         F.max("solar_current").alias("max_solar"),
         F.avg("solar_current").alias("mean_solar"),
     )
+
+
+def pollution_daily_profile(readings: DataFrame) -> DataFrame:
+    """Per coordinate pair and UTC day of the reading time: readings and min, max, mean ozone.
+    Readings whose time text did not parse are left out."""
+    timed = readings.filter(F.col("event_ts").isNotNull())
+    day = F.date_add(F.lit("1970-01-01").cast("date"),
+                     F.floor(F.unix_seconds("event_ts") / 86400).cast("int")).alias("day")
+    return timed.groupBy("station_key", day).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min("ozone").alias("min_ozone"),
+        F.max("ozone").alias("max_ozone"),
+        F.avg("ozone").alias("mean_ozone"),
+    )

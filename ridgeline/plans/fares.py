@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.functions.geo import cell_label, grid_x, grid_y
 from ridgeline.operators import fares as ops
 from ridgeline.session import materialize, new_output_dir, read_table
 from ridgeline.sources.sinks import write_partitioned_text
@@ -53,6 +54,16 @@ def fare_payment_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.payment_mix(ops.clean_fares(_fares(spark, tables_dir)))
 
 
+def tip_share_by_cell_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tip share of fare revenue per pickup cell for card payments over clean fares."""
+    clean = ops.clean_fares(_fares(spark, tables_dir))
+    x = grid_x(F.col("pickup_longitude"))
+    y = grid_y(F.col("pickup_latitude"))
+    cells = clean.select("payment_type", "fare_amount", "tip_amount", x.alias("cell_x"), y.alias("cell_y"),
+                         cell_label(x, y).alias("cell"))
+    return ops.tip_share_by_cell(cells)
+
+
 # Reference SQL (DuckDB) over the input tables, used by the tests -------------------------
 
 _VALID_FARES = """
@@ -121,3 +132,15 @@ SELECT payment_type, CAST(substr(pickup_datetime, 12, 2) AS INTEGER) AS hour, CO
        CAST(SUM(CAST(tip_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS tips
 FROM ({_CLEAN_FARES}) GROUP BY 1, 2
 """
+
+TIP_SHARE_BY_CELL_SQL = f"""
+SELECT cell_x, cell_y, CAST(cell_x AS VARCHAR) || '.' || CAST(cell_y AS VARCHAR) AS cell, n_trips, fares, tips,
+       CASE WHEN fares <> 0 THEN CAST(tips AS DOUBLE) / CAST(fares AS DOUBLE) END AS tip_share
+FROM (
+  SELECT CAST(trunc((pickup_longitude + 74.913585::DOUBLE) / 0.011972::DOUBLE) AS INTEGER) + 1 AS cell_x,
+         CAST(trunc((41.474937::DOUBLE - pickup_latitude) / 0.008983112::DOUBLE) AS INTEGER) + 1 AS cell_y,
+         COUNT(*) AS n_trips,
+         CAST(SUM(CAST(fare_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS fares,
+         CAST(SUM(CAST(tip_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS tips
+  FROM ({_CLEAN_FARES}) WHERE payment_type = 'CRD' GROUP BY 1, 2)
+"""

@@ -89,6 +89,11 @@ def station_daily_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.station_daily_profile(sensor_scan(read_table(spark, tables_dir, "sensor_lines")))
 
 
+def pollution_daily_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coordinate pair and UTC day: valid readings and the range and mean of ozone."""
+    return ops.pollution_daily_profile(pollution_scan(read_table(spark, tables_dir, "pollution_lines")))
+
+
 # Reference SQL (DuckDB) over the input tables, used by the tests -------------------------
 
 _CORPUS_LINES = r"""
@@ -184,3 +189,10 @@ SELECT CAST(f[1] AS INTEGER) AS station_id,
        AVG(CAST(f[17] AS DOUBLE)) AS mean_solar
 FROM ({VALID_SENSOR_LINES_SQL}) GROUP BY 1, 2
 """
+
+POLLUTION_DAILY_PROFILE_SQL = f"""
+SELECT station_key, CAST(DATE '1970-01-01' + CAST(floor(epoch(ts) / 86400) AS INTEGER) AS DATE) AS day,
+       COUNT(*) AS n_readings, MIN(ozone) AS min_ozone, MAX(ozone) AS max_ozone, AVG(ozone) AS mean_ozone
+FROM (SELECT station_key, ozone, event_ts AS ts FROM ({POLLUTION_SCAN_SQL})) WHERE ts IS NOT NULL
+GROUP BY 1, 2
+"""

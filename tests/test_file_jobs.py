@@ -18,6 +18,7 @@ CASES = [
     (files.pollution_merge_sorted_job, files.POLLUTION_MERGE_SORTED_SQL),
     (files.sensor_pair_means_job, files.SENSOR_PAIR_MEANS_SQL),
     (files.station_daily_profile_job, files.STATION_DAILY_PROFILE_SQL),
+    (files.pollution_daily_profile_job, files.POLLUTION_DAILY_PROFILE_SQL),
 ]
 
 

@@ -27,6 +27,7 @@ CASES = [
     (fares.hourly_cell_totals_job, fares.HOURLY_CELL_TOTALS_SQL),
     (fares.hourly_hotspot_report_job, fares.HOURLY_HOTSPOT_SQL),
     (fares.fare_payment_mix_job, fares.FARE_PAYMENT_MIX_SQL),
+    (fares.tip_share_by_cell_job, fares.TIP_SHARE_BY_CELL_SQL),
     (dem.unisex_names_job, dem.UNISEX_NAMES_SQL),
     (dem.names_scan_job, dem.NAMES_SCAN_SQL),
     (dem.births_by_year_job, dem.BIRTHS_BY_YEAR_SQL),
