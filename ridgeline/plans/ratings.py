@@ -337,7 +337,7 @@ MOST_SIMILAR_ITEMS_SQL = f"""
 WITH c AS ({CONTENT_SIMILARITY_SQL}),
 b AS (SELECT item_a AS item_id, item_b AS other_id, sim FROM c
       UNION ALL SELECT item_b, item_a, sim FROM c)
-SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY sim DESC, other_id) AS INTEGER) AS rank,
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY round(sim, 9) DESC, other_id) AS INTEGER) AS rank,
        other_id, sim
 FROM b QUALIFY rank <= 1
 """
@@ -426,7 +426,7 @@ _BOUNDS = f"(SELECT MIN(rating) AS lo, MAX(rating) AS hi FROM ({RATINGS_SCAN_SQL
 
 def _top_n_sql(estimates: str, n: int) -> str:
     return f"""
-SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank,
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS INTEGER) AS rank,
        item_id, score
 FROM ({estimates}) QUALIFY rank <= {n}
 """
@@ -475,7 +475,7 @@ ITEM_PEARSON_BATCH_SQL = _top_n_sql(f"""
   sim AS (SELECT item_a, item_b, dot / (na.norm * nb.norm) AS sim
           FROM d JOIN nr na ON na.item_id = item_a JOIN nr nb ON nb.item_id = item_b
           WHERE na.norm > 0 AND nb.norm > 0),
-  kept AS (SELECT * FROM sim QUALIFY row_number() OVER (PARTITION BY item_a ORDER BY sim DESC, item_b) <= 100),
+  kept AS (SELECT * FROM sim QUALIFY row_number() OVER (PARTITION BY item_a ORDER BY round(sim, 9) DESC, item_b) <= 100),
   mine AS (SELECT * FROM r0 WHERE user_id IN (SELECT user_id FROM target_users)),
   s AS (SELECT m.user_id, k.item_b AS item_id, SUM(k.sim * m.rating) AS num, SUM(abs(k.sim)) AS den, COUNT(*) AS n
         FROM mine m JOIN kept k ON k.item_a = m.item_id GROUP BY 1, 2)
