@@ -374,7 +374,7 @@ SIMILAR_ITEM_IDS_SQL = f"""
 WITH c AS ({_DEFINED_ITEMS}), req AS (SELECT DISTINCT item_id FROM item_texts WHERE item_id IN (SELECT item_id FROM c)),
 cos AS ({_COS_PAIRS})
 SELECT req.item_id, c.item_id AS other_id FROM req, c
-WHERE NOT EXISTS (SELECT 1 FROM cos WHERE cos.item_a = req.item_id AND cos.item_b = c.item_id AND cos.sim < 0)
+WHERE NOT EXISTS (SELECT 1 FROM cos WHERE cos.item_a = req.item_id AND cos.item_b = c.item_id AND cos.sim < -1e-12)
 """
 
 SIMILARITY_LOOKUP_SQL = f"""
@@ -401,7 +401,7 @@ FROM ({_PEARSON_SUMS})
 WHERE n * sxx - sx * sx > 1e-9 * n * sxx AND n * syy - sy * sy > 1e-9 * n * syy
 """
 
-USER_NEIGHBORHOOD_SQL = f"SELECT * FROM ({USER_PEARSON_SQL}) WHERE sim >= 0.1"
+USER_NEIGHBORHOOD_SQL = f"SELECT * FROM ({USER_PEARSON_SQL}) WHERE sim >= 0.1 - 1e-12"
 
 USER_LOGLIKELIHOOD_SQL = f"""
 WITH r AS (SELECT DISTINCT user_id, item_id FROM ({RATINGS_SCAN_SQL})),
