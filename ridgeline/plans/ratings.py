@@ -440,7 +440,7 @@ COSINE_RECOMMENDATIONS_SQL = _top_n_sql(f"""
         FROM mine m JOIN cos ON cos.item_a = m.item_id GROUP BY 1, 2)
   SELECT s.user_id, s.item_id, least(b.hi, greatest(b.lo, num / den)) AS score
   FROM s JOIN sup USING (user_id), {_BOUNDS} b
-  WHERE sup.n >= 2 AND den <> 0
+  WHERE sup.n >= 2 AND abs(den) > 1e-12
     AND NOT EXISTS (SELECT 1 FROM mine x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
 """, 100)
 
@@ -452,7 +452,7 @@ CONTENT_RECOMMENDATIONS_SQL = _top_n_sql(f"""
         FROM mine m JOIN b2 ON b2.j = m.item_id GROUP BY 1, 2)
   SELECT s.user_id, s.item_id, least(b.hi, greatest(b.lo, num / den)) AS score
   FROM s, {_BOUNDS} b
-  WHERE n >= 2 AND den <> 0
+  WHERE n >= 2 AND abs(den) > 1e-12
     AND NOT EXISTS (SELECT 1 FROM mine x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
 """, 10)
 
@@ -462,7 +462,7 @@ USER_BASED_RECOMMENDATIONS_SQL = _top_n_sql(f"""
         FROM nb JOIN r ON r.user_id = nb.user_b GROUP BY 1, 2)
   SELECT s.user_id, s.item_id, least(b.hi, greatest(b.lo, num / den)) AS score
   FROM s, {_BOUNDS} b
-  WHERE n >= 2 AND den <> 0
+  WHERE n >= 2 AND abs(den) > 1e-12
     AND NOT EXISTS (SELECT 1 FROM r x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
 """, 10)
 
@@ -480,7 +480,7 @@ ITEM_PEARSON_BATCH_SQL = _top_n_sql(f"""
   s AS (SELECT m.user_id, k.item_b AS item_id, SUM(k.sim * m.rating) AS num, SUM(abs(k.sim)) AS den, COUNT(*) AS n
         FROM mine m JOIN kept k ON k.item_a = m.item_id GROUP BY 1, 2)
   SELECT user_id, item_id, num / den AS score FROM s
-  WHERE n >= 2 AND den <> 0
+  WHERE n >= 2 AND abs(den) > 1e-12
     AND NOT EXISTS (SELECT 1 FROM mine x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
 """, 10)
 
@@ -513,7 +513,7 @@ HYBRID_RECOMMENDATIONS_SQL = _top_n_sql(f"""
         FROM mine m JOIN b2 ON b2.j = m.item_id GROUP BY 1, 2)
   SELECT s.user_id, s.item_id, least(b.hi, greatest(b.lo, num / den)) AS score
   FROM s, {_BOUNDS} b
-  WHERE n >= 2 AND den <> 0
+  WHERE n >= 2 AND abs(den) > 1e-12
     AND NOT EXISTS (SELECT 1 FROM mine x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
 """, 10)
 
