@@ -125,3 +125,16 @@ def approx_segment_distinct_taxis(trips: DataFrame, rsd: float = 0.01) -> DataFr
         .groupBy("segment")
         .agg(F.approx_count_distinct("medallion", rsd).cast("bigint").alias("n_estimate"))
     )
+
+
+def taxi_daily_activity(trips: DataFrame) -> DataFrame:
+    """Per taxi and UTC day of pickup: trips, 64-bit total trip time, first pickup and last
+    dropoff. Late rows land in the day of their own pickup time."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"),
+                     F.floor(F.unix_seconds("pickup_datetime") / 86400).cast("int"))
+    return trips.groupBy("medallion", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.sum(F.col("trip_time_in_secs").cast("bigint")).alias("total_secs"),
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("dropoff_datetime").alias("last_dropoff"),
+    )

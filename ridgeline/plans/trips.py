@@ -95,6 +95,11 @@ def segment_duration_report_job(spark: SparkSession, tables_dir: str) -> DataFra
     return _parse_segment_report(spark.read.text(out))
 
 
+def taxi_daily_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per taxi and UTC pickup day: trips, total trip time, first pickup and last dropoff."""
+    return ops.taxi_daily_activity(read_table(spark, tables_dir, "trip_data"))
+
+
 def _parse_segment_report(back: DataFrame) -> DataFrame:
     parts = F.split(F.col("value"), "\t")
     return back.select(
@@ -176,3 +181,10 @@ SELECT segment, medallion, total_secs, min_secs, max_secs FROM ({SEGMENT_DURATIO
 QUALIFY row_number() OVER (PARTITION BY segment
                            ORDER BY total_secs DESC, max_secs DESC, min_secs DESC, medallion) = 1
 """
+
+TAXI_DAILY_ACTIVITY_SQL = """
+SELECT medallion, CAST(DATE '1970-01-01' + CAST(floor(epoch(pickup_datetime) / 86400) AS INTEGER) AS DATE) AS day,
+       COUNT(*) AS n_trips, CAST(SUM(trip_time_in_secs) AS BIGINT) AS total_secs,
+       MIN(pickup_datetime) AS first_pickup, MAX(dropoff_datetime) AS last_dropoff
+FROM trip_data GROUP BY 1, 2
+"""

@@ -21,6 +21,7 @@ CASES = [
     (trips.segment_distinct_taxis_job, trips.SEGMENT_DISTINCT_TAXIS_SQL),
     (trips.segment_duration_report_job, trips.SEGMENT_DURATION_SQL),
     (trips.busiest_taxi_by_segment_job, trips.BUSIEST_TAXI_BY_SEGMENT_SQL),
+    (trips.taxi_daily_activity_job, trips.TAXI_DAILY_ACTIVITY_SQL),
     (fares.fares_scan_job, fares.FARES_SCAN_SQL),
     (fares.fare_cleaning_job, fares.FARE_CLEANING_SQL),
     (fares.fare_grid_cells_job, fares.FARE_GRID_CELLS_SQL),
