@@ -152,3 +152,24 @@ def test_user_loglikelihood_evaluation_by_hand(spark, small):
     got = R.evaluate_user_loglikelihood_job(spark, small).collect()[0]
     assert (got["n_scored"], got["n_skipped"]) == want[1:]
     assert got["rmse"] == pytest.approx(want[0], rel=1e-9)
+
+
+def test_item_content_evaluation_by_hand(spark, small):
+    _, train, test = _split(spark, small)
+    sim = {}
+    for r in R.content_similarity_matrix_job(spark, small).collect():
+        sim[(r["item_a"], r["item_b"])] = sim[(r["item_b"], r["item_a"])] = r["sim"]
+    mine = defaultdict(dict)
+    for u, i, r in train:
+        mine[u][i] = r
+    lo, hi = min(r for *_, r in train), max(r for *_, r in train)
+    est = {}
+    for u, i, _ in test:
+        js = [j for j in mine[u] if (i, j) in sim]
+        den = sum(sim[(i, j)] for j in js)
+        if len(js) >= 2 and abs(den) > 1e-12:
+            est[(u, i)] = _clamp(sum(sim[(i, j)] * mine[u][j] for j in js) / den, lo, hi)
+    want = _rmse(est, test)
+    got = R.evaluate_item_content_job(spark, small).collect()[0]
+    assert (got["n_scored"], got["n_skipped"]) == want[1:]
+    assert got["rmse"] == pytest.approx(want[0], rel=1e-9)
