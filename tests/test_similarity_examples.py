@@ -192,3 +192,11 @@ def test_sparse_tile_batches_do_not_change_sums(monkeypatch):
     b = batched.sort_values(["col_a", "col_b"]).reset_index(drop=True)
     assert (a["n"] == b["n"]).all() and (a["n"] == 40).all()
     assert np.allclose(a["xy"], b["xy"])
+
+
+def test_tiles_with_one_side_only(spark):
+    # rows 1-3 only on the left, rows 4-6 only on the right, 7 on both
+    left = spark.createDataFrame([(r, 10 + r % 2, 1.0) for r in (1, 2, 3, 7)], "row bigint, col bigint, v double")
+    right = spark.createDataFrame([(r, 20 + r % 3, 2.0) for r in (4, 5, 6, 7)], "row bigint, col bigint, v double")
+    got = cooccurrence_sums(left, right, "row", "col", {"dot": ("v", "v")}, rows_per_chunk=1, cols_per_block=1)
+    assert [(r["col_a"], r["col_b"], r["n"], r["dot"]) for r in got.collect()] == [(11, 21, 1, 2.0)]
