@@ -85,6 +85,11 @@ def content_similarity_matrix_job(spark, tables_dir):
     return triangle
 
 
+def item_duplicate_bodies_job(spark, tables_dir):
+    """Items whose cleaned text duplicates another item's, with the smallest id of the group."""
+    return text.duplicate_item_texts(text.clean_item_text(_items(spark, tables_dir)))
+
+
 def most_similar_items_job(spark, tables_dir):
     return text.most_similar_items(_content(spark, tables_dir), k=1)
 
@@ -522,3 +527,9 @@ SELECT item_id, COUNT(*) AS n_ratings, AVG(rating) AS mean_rating, MIN(rating) A
        MAX(rating) AS max_rating
 FROM ({RATINGS_SCAN_SQL}) GROUP BY item_id
 """
+
+ITEM_DUPLICATE_BODIES_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_ITEM_TEXT_SQL}) WHERE text <> ''),
+g AS (SELECT text, MIN(item_id) AS group_item, COUNT(*) AS n_items FROM c GROUP BY text HAVING COUNT(*) > 1)
+SELECT g.group_item, c.item_id, g.n_items FROM c JOIN g USING (text)
+"""

@@ -31,6 +31,7 @@ CASES = [
     (R.hybrid_similarity_matrix_job, R.HYBRID_SIMILARITY_SQL),
     (R.hybrid_recommendations_job, R.HYBRID_RECOMMENDATIONS_SQL),
     (R.item_rating_profile_job, R.ITEM_RATING_PROFILE_SQL),
+    (R.item_duplicate_bodies_job, R.ITEM_DUPLICATE_BODIES_SQL),
 ]
 
 

@@ -200,3 +200,13 @@ def test_tiles_with_one_side_only(spark):
     right = spark.createDataFrame([(r, 20 + r % 3, 2.0) for r in (4, 5, 6, 7)], "row bigint, col bigint, v double")
     got = cooccurrence_sums(left, right, "row", "col", {"dot": ("v", "v")}, rows_per_chunk=1, cols_per_block=1)
     assert [(r["col_a"], r["col_b"], r["n"], r["dot"]) for r in got.collect()] == [(11, 21, 1, 2.0)]
+
+
+def test_duplicate_item_texts(spark):
+    # made-up item texts: 1, 3 and 4 clean to the same text, 5 and 6 are empty
+    items = spark.createDataFrame(
+        [(1, "<p>Same &amp; text</p>"), (2, "other"), (3, "same & text"), (4, "SAME &amp; TEXT"), (5, ""), (6, "<br />")],
+        "item_id bigint, text string",
+    )
+    got = sorted(tuple(r) for r in text.duplicate_item_texts(text.clean_item_text(items)).collect())
+    assert got == [(1, 1, 3), (1, 3, 3), (1, 4, 3)]
