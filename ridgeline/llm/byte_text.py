@@ -61,6 +61,12 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted. For many whole numbers several times faster than np.unique."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def words_of(texts: Texts, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every maximal run of bytes with ``in_word``, and the words before each row."""
     if not len(texts.data):
