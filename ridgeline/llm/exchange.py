@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from ridgeline.llm.byte_text import distinct
 
 #: Keys that meet in one bucket, on average.
 BUCKET_KEYS = 1 << 21
@@ -76,7 +77,7 @@ def found_again(packed: DataFrame, earlier: bool = False, kind: type = np.uint64
         keys, number = keys[order], number[order]
         first = np.flatnonzero(np.append(True, number[1:] != number[:-1])[: len(number)])
         bucket = table.column("bucket")[0].as_py()
-        rows = [(bucket, int(owners[number[i]]), pack(np.unique(part))) for i, part in zip(first, np.split(keys, first[1:]))]
+        rows = [(bucket, int(owners[number[i]]), pack(distinct(part))) for i, part in zip(first, np.split(keys, first[1:]))]
         return pa.Table.from_batches([packed_batch(rows)])
 
     return packed.groupBy("bucket").applyInArrow(meet, PACKED)

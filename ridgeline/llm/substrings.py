@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ridgeline.llm.byte_text import Texts, mixed, pieces, prefix_hashes, ragged, range_hashes
+from ridgeline.llm.byte_text import Texts, distinct, mixed, pieces, prefix_hashes, ragged, range_hashes
 from ridgeline.llm.exchange import PACKED, bucket_bits, by_bucket, found_again, pack, packed_batch, unpack
 from ridgeline.session import materialize, new_output_dir, read_table
 
@@ -119,7 +119,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def state_spans(batches):
         for row, _, spans in each(batches):
-            yield packed_batch(list(by_bucket(row["owner"], np.unique(spans.content), bits)))
+            yield packed_batch(list(by_bucket(row["owner"], distinct(spans.content), bits)))
 
     def state_grams(batches):
         for row, _, spans in each(batches):
@@ -135,7 +135,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def state_suffixes(batches):
         for row, _, spans in each(batches):
-            yield packed_batch(list(by_bucket(row["owner"], np.unique(spans.suffixes(unresolved(row, spans)[0])[1]), bits)))
+            yield packed_batch(list(by_bucket(row["owner"], distinct(spans.suffixes(unresolved(row, spans)[0])[1]), bits)))
 
     def remove(batches):
         for row, texts, spans in each(batches):
