@@ -72,7 +72,7 @@ class Sample:
                     yield pa.RecordBatch.from_arrays([part.column("label"), pa.ListArray.from_arrays(offsets, columns.astype(np.int32))], ["label", "features"])
 
         labelled = labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
-        chosen = labelled.withColumn("order", F.xxhash64("text")).orderBy("order").limit(size).drop("order")
+        chosen = labelled.withColumn("order", F.xxhash64("text")).orderBy("order").limit(size).drop("order").repartition(16)
         table = chosen.mapInArrow(gather, "label int, features array<int>").toArrow().combine_chunks()
         self.labels = table.column("label").to_numpy()
         lists = table.column("features").combine_chunks()
