@@ -26,7 +26,8 @@ BLOCK_BYTES = 8 << 20
 #: a-z, 0-9 and every byte of a character beyond ASCII; texts are lower-cased before.
 IN_WORD = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 #: Per document: its words, and the maximal verbatim matches as word ranges (``last`` excluded) with their item.
-FOUND = T.DataType.fromDDL("struct<n_words:bigint,matches:array<struct<first:int,last:int,item:string>>>")
+MATCH = T.StructType().add("first", T.IntegerType()).add("last", T.IntegerType()).add("item", T.StringType())
+FOUND = T.StructType().add("n_words", T.LongType()).add("matches", T.ArrayType(MATCH))
 
 
 class Benchmark(NamedTuple):

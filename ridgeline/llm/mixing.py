@@ -22,7 +22,7 @@ FIT_ROUNDS, PENALTY = 300, 0.01
 #: Domains of the labelled documents, with their shares of the tokens to aim at.
 TARGETS = {"good": 0.9, "low_quality": 0.08, "toxic": 0.02}
 ROUNDS = 60
-#: Rounds end when every domain is this close to its target, or stays where it is, as a share of all tokens.
+#: Rounds end when every domain is this close to its target, or moves by less, as a share of all tokens.
 CLOSE = 1e-4
 #: Probabilities are rounded to so many places.
 PLACES = 3
@@ -58,24 +58,28 @@ def rate_of(probabilities: Column, steps: list[list[float]]) -> Column:
 
 
 def fit_rates(docs: DataFrame, targets: list[float]) -> list[list[float]]:
-    """Gradient steps that bring the domains to their shares of all tokens, from ``probabilities`` and ``tokens``."""
+    """Gradient steps that bring the domains to their shares of all tokens, from ``probabilities`` and ``tokens``.
+
+    What the domains are off is weighed by the inverse of the tokens that they have together. So a
+    step never overshoots, and is exact where no rate would fall below 0.
+    """
     alike = materialize(docs.groupBy("probabilities").agg(F.sum("tokens").cast("double").alias("tokens")), "mixture")
     domains = range(len(targets))
 
     def totals(rate: Column) -> np.ndarray:
         return np.array([x or 0.0 for x in alike.agg(*(F.sum(rate * F.col("tokens") * F.col("probabilities")[k]) for k in domains)).first()])
 
-    natural = totals(F.lit(1.0))
-    every = natural.sum()
+    together = np.array([totals(F.col("probabilities")[k]) for k in domains])
+    every = together.sum()
     steps: list[list[float]] = []
-    before = None
+    before = np.full(len(targets), np.inf)
     while every and len(steps) < ROUNDS:
         now = totals(rate_of(F.col("probabilities"), steps))
         off = now - np.array(targets) * every
-        if np.abs(off).max() < CLOSE * every or before is not None and np.abs(now - before).max() < CLOSE / 10 * every:
+        if min(np.abs(off).max(), np.abs(now - before).max()) < CLOSE * every:
             break
         before = now
-        steps.append([float(x) for x in off / np.maximum(natural, 1e-6 * every)])
+        steps.append([float(x) for x in np.linalg.solve(together + 1e-6 * every * np.eye(len(targets)), off)])
     return steps
 
 

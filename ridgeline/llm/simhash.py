@@ -115,6 +115,14 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     return links.where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance)
 
 
+def grouped(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, root, first): for each fingerprint of ``prints`` the smallest one of its group, and the group's smallest doc_id."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprints")
+    roots = components(near_links(distinct.select("fingerprint"), max_distance)).withColumnRenamed("node", "fingerprint")
+    distinct = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return distinct.select("fingerprint", "root").join(distinct.groupBy("root").agg(F.min("least").alias("first")), "root")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(doc_id, fingerprint, component): the smallest id among all documents reachable over close fingerprints.
 
@@ -123,11 +131,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     prints = materialize(with_fingerprint(docs, "fingerprint", "text", shingle_words).drop("text"), "fingerprints")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprints")
-    roots = components(near_links(distinct.select("fingerprint"), max_distance)).withColumnRenamed("node", "fingerprint")
-    distinct = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = distinct.groupBy("root").agg(F.min("least").alias("component"))
-    return prints.join(distinct.select("fingerprint", "root").join(least, "root").drop("root"), "fingerprint").select("doc_id", "fingerprint", "component")
+    return prints.join(grouped(prints, max_distance), "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component"))
+
+
+def first_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: that with the smallest id.
+
+    Of several rows with this id one stays. A null id only stays in a group without any other.
+    """
+    output = "_".join(["fingerprint", *docs.columns])
+    stored = materialize(with_fingerprint(docs, output, text, shingle_words), "fingerprints")
+    groups = grouped(stored.select(F.col(doc_id).alias("doc_id"), F.col(output).alias("fingerprint")), max_distance).toDF("_root", "_fingerprint", "_first")
+    firsts = stored.join(groups, (stored[output] == groups["_fingerprint"]) & stored[doc_id].eqNullSafe(groups["_first"]))
+    root = F.col("_root").alias(output)
+    return firsts.select(*(stored[c] for c in docs.columns), root).dropDuplicates([output]).drop(output)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
