@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,15 @@ def scored(docs: DataFrame, output: str, weights: np.ndarray, finish: Callable[[
     return docs.mapInArrow(score, T.StructType([*docs.schema, T.StructField(output, T.ArrayType(T.DoubleType()))]))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, size: int) -> DataFrame:
+    """(text, label) of ``size`` labelled documents at most, by the hash of their id.
+
+    The labels are chosen first: so few rows are sent to the documents, whose texts stay in place.
+    """
+    chosen = labels.select("doc_id", label.alias("label")).where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return docs.join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
 class Sample:
     """A bounded number of labelled texts as features, for fitting on the driver.
 
@@ -77,18 +86,18 @@ class Sample:
         self.labels = table.column("label").to_numpy()
         lists = table.column("features").combine_chunks()
         self.counts = np.diff(lists.offsets.to_numpy()) if len(lists) else np.zeros(0, np.int64)
-        rows, values = np.repeat(np.arange(len(self.labels)), self.counts), lists.flatten().to_numpy()
+        rows, values = np.repeat(np.arange(len(self.labels), dtype=np.int32), self.counts), lists.flatten().to_numpy()
         #: Only features that point to a label: texts with them have it clearly more often than others,
         #: and at least half-way to always. ``names`` maps them back.
-        names, columns, texts = np.unique(values, return_inverse=True, return_counts=True)
-        telling = np.zeros(len(names), bool)
+        texts = np.bincount(values, minlength=1 << BITS)
+        telling = np.zeros(len(texts), bool)
         for label in np.unique(self.labels):
             share = (self.labels == label).mean()
-            found, expected = np.bincount(columns, (self.labels == label)[rows], len(names)), texts * share
+            found, expected = np.bincount(values[(self.labels == label)[rows]], minlength=len(texts)), texts * share
             telling |= (found > expected + CLEARLY * np.sqrt(expected)) & (found >= texts * (1 + share) / 2)
         telling &= texts >= LEAST_TEXTS
-        kept = telling[columns]
-        self.rows, self.columns, self.names = rows[kept], (np.cumsum(telling) - 1)[columns][kept], names[telling]
+        kept = telling[values]
+        self.rows, self.columns, self.names = rows[kept], (np.cumsum(telling) - 1)[values[kept]], np.flatnonzero(telling)
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights[self.columns], len(self.labels))

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.features import Sample, Steps, scored
+from ridgeline.llm.features import Sample, Steps, labelled_texts, scored
 from ridgeline.session import materialize, read_table
 
 SAMPLE = 12_000
@@ -106,9 +106,9 @@ def mixed_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, fl
 
 def domain_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts of the labelled documents with their domain."""
-    labels = read_table(spark, tables_dir, "labels")
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").when(F.col("quality") == 1, "good")
-    return read_table(spark, tables_dir, "documents").join(labels, "doc_id").select("text", domain.alias("domain"))
+    found = labelled_texts(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), domain, SAMPLE)
+    return found.withColumnRenamed("label", "domain")
 
 
 def mixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:

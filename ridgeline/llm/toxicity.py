@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.features import Sample, Steps, scored
+from ridgeline.llm.features import Sample, Steps, labelled_texts, scored
 from ridgeline.session import read_table
 
 #: Labelled texts to fit on, at most.
@@ -57,9 +57,8 @@ def with_severity(docs: DataFrame, labelled: DataFrame, output: str, text: str =
 
 def graded_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts of the labelled documents with their toxicity grade."""
-    labels = read_table(spark, tables_dir, "labels").where("toxic is not null")
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1)
-    return read_table(spark, tables_dir, "documents").join(labels, "doc_id").select("text", grade.alias("label"))
+    grade = F.when(F.col("toxic") == 0, 0).when((F.col("toxic") == 1) & (F.col("quality") == 0), 2).when(F.col("toxic") == 1, 1)
+    return labelled_texts(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), grade, SAMPLE)
 
 
 def without_toxic(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFrame:
