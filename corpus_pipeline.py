@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ridgeline.llm import decontamination, lines, mixing, simhash, toxicity
 from ridgeline.session import materialize, read_table
 
+#: Shares of the tokens that the mixture aims at.
+MIXTURE = {"good": 0.92, "low_quality": 0.08}
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that are more likely clean than toxic."""
@@ -37,8 +40,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents to use, with their domain probabilities, rate and number of copies."""
-    return mixing.mixed_to_targets(docs, mixing.domain_examples(spark, tables_dir)).where("copies > 0")
+    """The documents to use, with their domain probabilities, rate and number of copies.
+
+    Toxic documents are gone by now, so there is no share of them to aim at.
+    """
+    return mixing.mixed_to_targets(docs, mixing.domain_examples(spark, tables_dir), MIXTURE).where("copies > 0")
 
 
 STAGES = [
