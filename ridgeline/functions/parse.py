@@ -56,11 +56,3 @@ def split_whitespace(line: Column) -> Column:
 def split_commas(line: Column) -> Column:
     """Split on commas, dropping empty fields at the end of the line."""
     return F.split(F.regexp_replace(line, r",+$", ""), ",")
-
-
-def all_fields(fields: Column, first: int, last: int, parse) -> Column:
-    """True when fields ``first..last`` (inclusive) all parse with ``parse``."""
-    cond = F.lit(True)
-    for i in range(first, last + 1):
-        cond = cond & parse(field(fields, i)).isNotNull()
-    return cond

@@ -19,38 +19,34 @@ STOP_WORDS = (
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 TAG_PATTERN = r"<[^>]*>"
-NUMERIC_REFERENCE = r"&#([xX][0-9a-fA-F]+|[0-9]+);"
-# A private-use character that stands in for '&amp;' while the other entities are decoded.
-_AMP_MARK = "\ue000"
+# The five XML entities and numeric references.
+ENTITY_PATTERN = r"&(amp|lt|gt|quot|apos|#[xX][0-9a-fA-F]+|#[0-9]+);"
+NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
 
 
-def _code_point_text(ref: Column) -> Column:
-    """The character of a numeric reference body ('233' or 'xE9'), via its UTF-32 bytes."""
-    is_hex = F.lower(F.substring(ref, 1, 1)) == "x"
-    digits = F.when(is_hex, F.conv(F.substring(ref, 2, 1 << 16), 16, 10)).otherwise(ref)
-    code = digits.try_cast("bigint")
+def _entity_text(name: Column) -> Column:
+    """The character of an entity ('lt', '#233' or '#xE9'); one that stands for none stays as written."""
+    is_hex = F.lower(F.substring(name, 2, 1)) == "x"
+    digits = F.regexp_replace(name, "^#[xX]?0*", "")
+    code = F.when(is_hex, F.when(F.length(digits) <= 6, F.conv(digits, 16, 10))).otherwise(digits).try_cast("bigint")
     valid = F.coalesce((code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF), F.lit(False))
-    return F.when(
-        valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    ).otherwise(F.concat(F.lit("&#"), ref, F.lit(";")))
+    text = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(F.concat(F.lit("&"), name, F.lit(";")))
+    for entity, char in NAMED_ENTITIES.items():
+        text = F.when(name == entity, F.lit(char)).otherwise(text)
+    return text
 
 
 def decode_xml_entities(text: Column) -> Column:
     """Decode &amp; &lt; &gt; &quot; &apos; &#N; &#xH; once, without re-decoding results."""
-    t = F.replace(text, F.lit("&amp;"), F.lit(_AMP_MARK))
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
-        t = F.replace(t, F.lit(entity), F.lit(char))
-    parts = F.split(t, NUMERIC_REFERENCE)
-    refs = F.regexp_extract_all(t, F.lit(NUMERIC_REFERENCE), 1)
-    decoded = F.transform(refs, _code_point_text)
-    joined = F.array_join(
+    parts = F.split(text, ENTITY_PATTERN, -1)
+    decoded = F.transform(F.regexp_extract_all(text, F.lit(ENTITY_PATTERN), 1), _entity_text)
+    return F.array_join(
         F.transform(
             F.sequence(F.lit(0), F.size(parts) - 1),
             lambda i: F.concat(F.get(parts, i), F.coalesce(F.get(decoded, i), F.lit(""))),
         ),
         "",
     )
-    return F.replace(joined, F.lit(_AMP_MARK), F.lit("&"))
 
 
 def clean_text(text: Column) -> Column:

@@ -56,7 +56,6 @@ def cooccurrence_sums(
     products: dict[str, tuple[str | None, str | None]],
     rows_per_chunk: int = 2048,
     cols_per_block: int = 512,
-    max_blocks: int = 64,
 ) -> DataFrame:
     """Sums over shared rows for every (left column a, right column b) sharing at least one row.
 
@@ -65,8 +64,7 @@ def cooccurrence_sums(
     feature of ``None`` stands for 1 (presence). Returns ``col_a, col_b, n`` plus one double
     column per product. Pairs with ``a == b`` are included when both sides contain them.
 
-    ``max_blocks`` caps how often an entry is replicated; beyond it blocks get wider, and
-    wide, sparse tiles are summed pair by pair instead of as dense products.
+    Sparse tiles are summed pair by pair instead of as dense products.
     """
     left_feats = sorted({lf for lf, _ in products.values() if lf})
     right_feats = sorted({rf for _, rf in products.values() if rf})
@@ -75,8 +73,8 @@ def cooccurrence_sums(
     rows_l, cols_l = _approx_distinct(left, row, col)
     rows_r, cols_r = (rows_l, cols_l) if right is left else _approx_distinct(right, row, col)
     chunks = max(1, math.ceil(max(rows_l, rows_r) / rows_per_chunk))
-    blocks_l = min(max_blocks, max(1, math.ceil(cols_l / cols_per_block)))
-    blocks_r = min(max_blocks, max(1, math.ceil(cols_r / cols_per_block)))
+    blocks_l = max(1, math.ceil(cols_l / cols_per_block))
+    blocks_r = max(1, math.ceil(cols_r / cols_per_block))
 
     col_type = left.schema[col].dataType
 

@@ -28,7 +28,7 @@ def with_positions(df: DataFrame, order: list[str], name: str = "position") -> D
     """``df`` plus a bigint column ``name`` numbering the rows 1..n in ``order``.
 
     ``order`` should be a total order (ties are numbered in an arbitrary but fixed order). The
-    result is range-partitioned and sorted by ``order`` (and so by ``name``).
+    result is read back from storage, so its partitions are in no particular order.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, "ordered")
@@ -42,7 +42,7 @@ def with_positions(df: DataFrame, order: list[str], name: str = "position") -> D
     starts = [0, *accumulate(sizes[f] for f in files)][:-1]
     offsets = spark.createDataFrame(list(zip(files, starts)), "_file string, _start bigint")
     return (
-        stored.join(F.broadcast(offsets), "_file")
+        stored.join(offsets, "_file")
         .withColumn(name, F.col("_start") + F.col("_idx") + 1)
         .drop("_file", "_idx", "_start")
     )

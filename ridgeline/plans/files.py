@@ -13,19 +13,18 @@ from ridgeline.session import new_output_dir, read_table
 from ridgeline.sources import corpus
 from ridgeline.sources.keyvalue import read_pairs, write_pairs
 from ridgeline.sources.lines import pollution_scan, sensor_scan
+from ridgeline.sources.sinks import write_ordered_text
 
 
 def _write_lines_in_order(positioned: DataFrame, column: str, path: str, encoding: str | None = None) -> None:
-    """Write ``column`` of rows already range-ordered by ``position`` as text, one line each.
+    """Write ``column`` as text, one line for each row, in the order of ``position`` across the part files.
 
     With ``encoding`` the line is written as those bytes instead of UTF-8.
     """
     value = F.col(column)
     if encoding:
         value = F.encode(value, encoding).cast("string")
-    positioned.sortWithinPartitions("position").select(value.alias("value")).write.mode(
-        "errorifexists"
-    ).text(path)
+    write_ordered_text(positioned, value, ["position"], path)
 
 
 def corpus_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

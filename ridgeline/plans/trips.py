@@ -60,6 +60,12 @@ def trip_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.trip_segments(read_table(spark, tables_dir, "trip_data"))
 
 
+def _in_every_segment(empty: DataFrame, out: str) -> None:
+    """Add an output without rows to each of the six segment folders, so that all of them exist."""
+    for segment in range(6):
+        empty.write.mode("append").format("text" if empty.columns == ["value"] else "parquet").save(f"{out}/segment={segment}")
+
+
 def trip_segment_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the unchanged trip rows into six folders ``segment=0..5`` and read them back."""
     raw = read_table(spark, tables_dir, "trip_data")
@@ -67,6 +73,7 @@ def trip_segment_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = ops.with_segments(raw).select("segment", *columns)
     out = new_output_dir(spark, "trip_segment_split")
     tagged.write.partitionBy("segment").mode("errorifexists").parquet(out)
+    _in_every_segment(raw.limit(0), out)
     back = spark.read.parquet(out)
     return back.select(F.col("segment").cast("int"), *columns)
 
@@ -92,6 +99,7 @@ def segment_duration_report_job(spark: SparkSession, tables_dir: str) -> DataFra
     stats = ops.segment_duration_stats(read_table(spark, tables_dir, "trip_data"))
     out = new_output_dir(spark, "segment_duration_report")
     write_partitioned_tsv_reports(stats, "segment", _STATS_COLUMNS, ["medallion"], out)
+    _in_every_segment(stats.limit(0).select(F.lit("").alias("value")), out)
     return _parse_segment_report(spark.read.text(out))
 
 

@@ -27,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(path)
     else:
         if not sc.getCheckpointDir():
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError("On a cluster, set spark.checkpoint.dir to a folder that the driver and all executors share.")
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="ridgeline-"))
         path = sc.getCheckpointDir()
     return path.removeprefix("file:")
