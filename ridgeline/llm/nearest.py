@@ -80,9 +80,10 @@ class Shard:
                 distance = np.bitwise_count(self.codes[row] ^ queries[query]).sum(axis=1, dtype=np.int64)
                 found = [np.concatenate(x) for x in zip(found, (query, distance, row))]
                 found = [x[best(found[0], found[1], self.ids[found[2]], found[2], self.k)] for x in found]
-            ends = np.searchsorted(found[0], open_, "right") - 1
-            full = ends - np.searchsorted(found[0], open_) + 1 >= min(self.k, len(self.ids))
-            open_ = open_[~(full & (found[1][ends] < len(self.rows) * (radius + 1)))]
+            ends = np.searchsorted(found[0], open_, "right")
+            done = ends - np.searchsorted(found[0], open_) >= min(self.k, len(self.ids))
+            done[done] = found[1][ends[done] - 1] < len(self.rows) * (radius + 1)
+            open_ = open_[~done]
             if not len(open_):
                 break
         return found[0], self.ids[found[2]], found[1]

@@ -189,3 +189,9 @@ def test_nearest_codes(spark, tables):
     found = nearest.nearest_report(spark, tables)
     if len({i for i, _ in vectors}) == len(vectors):
         assert rows_of(found, "query_id", "distance") == sorted(expected, key=repr)
+
+
+def test_nearest_codes_far_from_every_query(spark):
+    stored = spark.createDataFrame([(1, bytearray(b"\xff" * 8)), (2, bytearray(b"\xff" * 7 + b"\x0f")), (3, None)], "id bigint, code binary")
+    queries = spark.createDataFrame([(7, bytearray(8)), (None, bytearray(8))], "id bigint, code binary")
+    assert [tuple(r) for r in nearest.nearest(stored, queries).orderBy("rank").collect()] == [(7, 1, 2, 60), (7, 2, 1, 64)]
