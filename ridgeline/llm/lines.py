@@ -1,15 +1,16 @@
 """Line deduplication by winnowing: delete runs of lines that occur earlier in the corpus.
 
-A window is the shortest run of lines from some line on that has ``min_words`` words. The smallest
-line hash of each window is its fingerprint, so two copies of a run with that many words always
-share fingerprints. Positions with the same fingerprint are joined to the first of them; the
-windows around a fingerprint reach to both sides of it, and those that equal the earlier ones
-extend the match. What they cover is deleted. Lines become hashes at once, so only these move.
+A window is the shortest run of lines from some line on, or up to some line, that has ``min_words``
+words. The smallest line hash of each window is its fingerprint, so two copies of a run with that
+many words always share fingerprints. Positions with the same fingerprint are joined to the first of
+them; the windows around a fingerprint reach to both sides of it, and those that equal the earlier
+ones extend the match to its first and last line. What they cover is deleted. Lines become hashes at
+once, so only these move.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridgeline.session import read_table
@@ -37,16 +38,18 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
     lines = lines.withColumn("above", F.lag("at").over(document)).where("above is null or above < at")
     lines = lines.withColumn("end", F.sum("words").over(document)).withColumn("start", F.col("end") - F.col("words"))
 
-    window = Window.partitionBy("doc_id", "version").orderBy("start").rangeBetween(0, min_words - 1)
-    windows = lines.select(
-        "doc_id",
-        "version",
-        F.col("at").alias("first"),
-        F.max("at").over(window).alias("last"),
-        (F.max("end").over(window) - F.col("start")).alias("n"),
-        F.min("hash").over(window).alias("fingerprint"),
-        F.xxhash64(F.collect_list("hash").over(window)).alias("run"),
-    ).where(F.col("n") >= min_words)
+    onward = Window.partitionBy("doc_id", "version").orderBy("start").rangeBetween(0, min_words - 1)
+    upward = Window.partitionBy("doc_id", "version").orderBy("end").rangeBetween(1 - min_words, 0)
+
+    def run(window: WindowSpec, first: Column, last: Column, n: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), n.alias("n"), F.min("hash").over(window).alias("fingerprint"), F.xxhash64(F.collect_list("hash").over(window)).alias("run"))
+
+    from_here = run(onward, F.col("at"), F.max("at").over(onward), F.max("end").over(onward) - F.col("start"))
+    to_here = run(upward, F.min("at").over(upward), F.col("at"), F.col("end") - F.min("start").over(upward))
+    windows = lines.select("doc_id", "version", "words", from_here.alias("from_here"), to_here.alias("to_here"))
+    # without its last line, a window up to some line is too short if it is also one from its first line on
+    other = F.when(F.col("to_here.n") - F.col("words") >= min_words, F.array("from_here", "to_here")).otherwise(F.array("from_here"))
+    windows = windows.select("doc_id", "version", F.inline(other)).where(F.col("n") >= min_words)
     position = F.struct("doc_id", "version", "first")
     earliest = windows.groupBy("fingerprint", "run").agg(F.min(position).alias("earliest"))
     repeated = windows.join(earliest, ["fingerprint", "run"]).where(position > F.col("earliest"))
@@ -68,7 +71,7 @@ def without_repeated_lines(docs: DataFrame, removed: str, doc_id: str = "doc_id"
     """
     runs = repeated_runs(docs, doc_id, text, min_words).select(F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version"), F.col("removed").alias("_removed"))
     joined = docs.join(runs, docs[doc_id].eqNullSafe(runs["_doc_id"]) & (_version(text) == runs["_version"]), "left")
-    lines, ranges = F.split(F.col(text), "\n"), F.col("_removed")
+    lines, ranges = F.split(docs[text], "\n"), runs["_removed"]
 
     def between(k):
         """The lines between one range and the next."""
