@@ -62,7 +62,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, size: int)
     The labels are chosen first: so few rows are sent to the documents, whose texts stay in place.
     """
     chosen = labels.select("doc_id", label.alias("label")).where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    return docs.join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 class Sample:

@@ -86,17 +86,18 @@ def fit_rates(docs: DataFrame, targets: list[float]) -> list[list[float]]:
 def mixed_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, text: str = "text", sample: int = SAMPLE, names: tuple[str, str, str] = ("domains", "rate", "copies")) -> DataFrame:
     """``docs`` with the columns ``names``: domain probabilities, rate, and whole number of copies to use.
 
-    ``labelled`` has the columns text and domain; rows with another domain than those in ``targets``
-    are left out, and at most ``sample`` are used. The tokens of a text are its words. The copies
-    are the rate rounded up or down at random, by the hash of the row's text, so that they average
-    to it. Null and empty texts have no tokens and get the rate of their probabilities. A domain of
-    which there is too little can't reach its target; the others still come as close as they can.
+    These replace columns of ``docs`` with the same names. ``labelled`` has the columns text and
+    domain; rows with another domain than those in ``targets`` are left out, and at most ``sample`` are
+    used. The tokens of a text are its words. The copies are the rate rounded up or down at random, by
+    the hash of the row's text, so that they average to it. Null and empty texts have no tokens and get
+    the rate of their probabilities. A domain of which there is too little can't reach its target; the
+    others still come as close as they can.
     """
     domains, shares_ = list(targets), np.array(list(targets.values())) / sum(targets.values())
     label = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     examples = Sample(labelled.select("text", F.when(label >= 0, label).alias("label")), sample)
     judged, rate, copies = names
-    found = scored(docs, judged, fit_domains(examples, len(domains)), shares, text)
+    found = scored(docs.drop(*names), judged, fit_domains(examples, len(domains)), shares, text)
     found = materialize(found.withColumn(judged, F.transform(judged, lambda p: F.round(p, PLACES))), "judged")
     tokens = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+"))
     steps = fit_rates(found.select(F.col(judged).alias("probabilities"), tokens.alias("tokens")), [float(x) for x in shares_])

@@ -46,13 +46,15 @@ def with_severity(docs: DataFrame, labelled: DataFrame, output: str, text: str =
     """``docs`` with the array ``output``: for each grade above 0 the probability of at least it.
 
     ``labelled`` has the columns text and label (the grade); rows without a label are left out, and
-    at most ``sample`` are used. Null and empty texts are judged by the thresholds alone. Without
-    any labelled row every text is taken for clean.
+    at most ``sample`` are used. Null, empty and blank texts are clean, with 0 for every grade.
+    Without any labelled row every text is taken for clean.
     """
     examples = Sample(labelled, sample)
     weights, cuts = fit_grades(examples, grades)
     spread = examples.spread(np.repeat(weights[:, None], len(cuts), axis=1), -cuts)
-    return scored(docs, output, spread, lambda sums: 1 / (1 + np.exp(-np.clip(sums, -30, 30))), text)
+    found = scored(docs, output, spread, lambda sums: 1 / (1 + np.exp(-np.clip(sums, -30, 30))), text)
+    blank = F.array(*(F.lit(0.0) for _ in cuts))
+    return found.withColumn(output, F.when(F.col(text).rlike(r"\S"), F.col(f"`{output}`")).otherwise(blank))
 
 
 def graded_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
