@@ -24,8 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the runs of lines that occur earlier in the corpus."""
-    kept = lines.without_repeated_lines(docs, "removed_lines")
-    n_chars = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    removed = "_".join(["removed", *docs.columns])
+    kept = lines.without_repeated_lines(docs, removed)
+    n_chars = F.when(F.size(removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
