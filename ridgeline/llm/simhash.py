@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,10 +109,10 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
                 yield pa.RecordBatch.from_arrays([pa.array(found[at].view(np.int64)), pa.array(np.frombuffer(values, np.int64)[at // len(masks)])], ["variant", "fingerprint"])
 
     stated = stored.join(again, "owner").repartition(tasks, "owner").select("values", "again").mapInArrow(write_out, "variant bigint, fingerprint bigint")
-    stated = materialize(stated, "variants")
-    least = stated.groupBy("variant").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low != high")
-    links = stated.join(least.select("variant", "low"), "variant").select("low", F.col("fingerprint").alias("high")).where("low != high").distinct()
-    return links.where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance)
+    # no variant has more fingerprints than a ball has members
+    least = F.min("fingerprint").over(Window.partitionBy("variant"))
+    links = stated.select(least.alias("low"), F.col("fingerprint").alias("high")).where("low != high")
+    return links.where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance).distinct()
 
 
 def grouped(prints: DataFrame, max_distance: int) -> DataFrame:
