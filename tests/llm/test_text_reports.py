@@ -179,6 +179,14 @@ def test_main_texts(spark, tables):
         assert not re.search(r"<|track\(|margin:0|\s\s", re.sub(r"\n", "|", r["text"])) or "&lt;" in given[r["page_id"]]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    words = " ".join(f"word{i}" for i in range(30))
+    marked = [("http://a.example/1", f"<article><p>{words}</p></article>")] * 20
+    unmarked = [("http://b.example/1", f"<p>{words}</p>")] * 2
+    found = pages.with_main_text(spark.createDataFrame(marked + unmarked, "url string, html string"), "text").collect()
+    assert [r["text"] for r in found] == [words] * 22
+
+
 def test_nearest_codes(spark, tables):
     vectors = [(r[0], sum((x or 0) > 0 and 1 << i for i, x in enumerate(r[1]))) for r in read_table(spark, tables, "embeddings").select("vec_id", "embedding").collect() if r[0] is not None and r[1]]
     expected = []
