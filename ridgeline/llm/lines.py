@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ridgeline.session import read_table
 
-MIN_WORDS = 25
+#: So few words that a single repeated line is found; shorter lines go as part of a longer run.
+MIN_WORDS = 5
 
 
 def _version(text: str):
@@ -51,8 +52,11 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
     other = F.when(F.col("to_here.n") - F.col("words") >= min_words, F.array("from_here", "to_here")).otherwise(F.array("from_here"))
     windows = windows.select("doc_id", "version", F.inline(other)).where(F.col("n") >= min_words)
     position = F.struct("doc_id", "version", "first")
-    earliest = windows.groupBy("fingerprint", "run").agg(F.min(position).alias("earliest"))
-    repeated = windows.join(earliest, ["fingerprint", "run"]).where(position > F.col("earliest"))
+    # joined by another key than grouped by, so that both sides are dealt out anew and a very common line can be split
+    same = F.struct("fingerprint", "run")
+    earliest = windows.groupBy("fingerprint", "run").agg(F.min(position).alias("earliest"), F.count("*").alias("times")).where("times > 1")
+    earliest = earliest.select(same.alias("same"), "earliest")
+    repeated = windows.withColumn("same", same).join(earliest, "same").where(position > F.col("earliest"))
 
     # overlapping and touching windows become one range
     before = Window.partitionBy("doc_id", "version").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)

@@ -44,6 +44,14 @@ def test_a_short_last_line_goes_with_its_run(spark):
     assert [r["text"] for r in found.orderBy("doc_id").collect()] == [f"{long}\n{other}\nthe end", "start\nmore"]
 
 
+def test_a_short_line_in_many_documents(spark):
+    line = "all rights reserved by us"
+    docs = spark.createDataFrame([(i, f"first{i} of its own\n{line}\nlast{i} of its own") for i in range(40)], "doc_id bigint, text string")
+    found = without_repeated_lines(docs, "removed").orderBy("doc_id").collect()
+    assert [r["doc_id"] for r in found if line in r["text"]] == [0]
+    assert all(r["text"] == f"first{r['doc_id']} of its own\nlast{r['doc_id']} of its own" for r in found[1:])
+
+
 def test_odd_rows(spark):
     text = " ".join(["word"] * 30)
     rows = [(None, None, "x"), (None, text, "x"), (1, "", "x"), (1, text, "x"), (1, text, "x"), (2, text + "\n" + text, None)]
