@@ -45,7 +45,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     Toxic documents are gone by now, so there is no share of them to aim at.
     """
-    return mixing.mixed_to_targets(docs, mixing.domain_examples(spark, tables_dir), MIXTURE).where("copies > 0")
+    return mixing.mixed_to_targets(docs, mixing.domain_examples(spark, tables_dir), MIXTURE, row_id="doc_id").where("copies > 0")
 
 
 STAGES = [

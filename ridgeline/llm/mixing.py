@@ -83,13 +83,15 @@ def fit_rates(docs: DataFrame, targets: list[float]) -> list[list[float]]:
     return steps
 
 
-def mixed_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, text: str = "text", sample: int = SAMPLE, names: tuple[str, str, str] = ("domains", "rate", "copies")) -> DataFrame:
+def mixed_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, text: str = "text", sample: int = SAMPLE, names: tuple[str, str, str] = ("domains", "rate", "copies"), row_id: str | None = None) -> DataFrame:
     """``docs`` with the columns ``names``: domain probabilities, rate, and whole number of copies to use.
 
     These replace columns of ``docs`` with the same names. ``labelled`` has the columns text and
     domain; rows with another domain than those in ``targets`` are left out, and at most ``sample`` are
-    used. The tokens of a text are its words. The copies are the rate rounded up or down at random, by
-    the hash of the row's text, so that they average to it. Null and empty texts have no tokens and get
+    used. The tokens of a text are its words. The copies are the rate rounded up or down at random, for
+    each row by itself, so that they average to it also where many rows have the same text. The choice
+    follows from the text and the column ``row_id``, which tells rows apart; without one, from the text
+    and the row's place, which can differ from run to run. Null and empty texts have no tokens and get
     the rate of their probabilities. A domain of which there is too little can't reach its target; the
     others still come as close as they can.
     """
@@ -98,11 +100,13 @@ def mixed_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, fl
     examples = Sample(labelled.select("text", F.when(label >= 0, label).alias("label")), sample)
     judged, rate, copies = names
     found = scored(docs.drop(*names), judged, fit_domains(examples, len(domains)), shares, text)
-    found = materialize(found.withColumn(judged, F.transform(judged, lambda p: F.round(p, PLACES))), "judged")
+    place = "_".join(["place", *found.columns])
+    found = found.withColumn(judged, F.transform(judged, lambda p: F.round(p, PLACES)))
+    found = materialize(found.withColumn(place, F.col(row_id) if row_id else F.monotonically_increasing_id()), "judged")
     tokens = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+"))
     steps = fit_rates(found.select(F.col(judged).alias("probabilities"), tokens.alias("tokens")), [float(x) for x in shares_])
-    chance = F.pmod(F.xxhash64(text, F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    return found.withColumn(rate, rate_of(F.col(judged), steps)).withColumn(copies, F.floor(F.col(rate) + chance).cast("int"))
+    chance = F.pmod(F.xxhash64(text, place, F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
+    return found.withColumn(rate, rate_of(F.col(judged), steps)).withColumn(copies, F.floor(F.col(rate) + chance).cast("int")).drop(place)
 
 
 def domain_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,5 +119,5 @@ def domain_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the probability of each domain, its rate and the copies to use."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = mixed_to_targets(docs, domain_examples(spark, tables_dir))
+    found = mixed_to_targets(docs, domain_examples(spark, tables_dir), row_id="doc_id")
     return found.select("doc_id", *(F.get("domains", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(TARGETS)), "rate", "copies")

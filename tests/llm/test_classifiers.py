@@ -53,6 +53,16 @@ def test_mixture_reaches_its_targets(spark, labelled):
     assert angry / sum(r["copies"] for r in rows) == pytest.approx(0.5, abs=0.08)
 
 
+@pytest.mark.parametrize("row_id", ["doc_id", None])
+def test_copies_of_one_text_average_to_its_rate(spark, labelled, row_id):
+    domain = labelled.selectExpr("text", "case when label = 0 then 'calm' when label > 0 then 'angry' end as domain")
+    (hot, _), *others = texts([1] + [0] * 200, 6)
+    docs = spark.createDataFrame(list(enumerate([hot] * 400 + [text for text, _ in others])), "doc_id bigint, text string")
+    rows = [r for r in mixing.mixed_to_targets(docs, domain, {"calm": 0.6, "angry": 0.4}, row_id=row_id).collect() if r["text"] == hot]
+    assert 0.2 < rows[0]["rate"] < 0.8
+    assert sum(r["copies"] for r in rows) / len(rows) == pytest.approx(rows[0]["rate"], abs=0.1)
+
+
 def test_mixture_of_odd_rows(spark, labelled):
     domain = labelled.selectExpr("text", "case when label = 0 then 'calm' when label = 1 then 'angry' else 'other' end as domain")
     docs = spark.createDataFrame([(None, None, 1.0), (1, "", 2.0), (1, "", 2.0), (2, "meadow " * 50_000, None)], "doc_id bigint, text string, rate double")
