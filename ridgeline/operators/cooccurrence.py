@@ -1,222 +1,94 @@
-"""Pairwise co-occurrence sums between the columns of a sparse matrix, computed in tiles.
+"""Sums over the rows that two columns of a sparse matrix share.
 
-Similarity measures over sparse data (item cosine over users, user Pearson over items, BM25 of
-a text against another over terms) all reduce to sums over the *rows* two *columns* share:
+Similarities over sparse data (item cosine over users, user correlation over items, text scores
+over terms) are all sums of this kind:
 
     n(a, b)      = number of rows where both a and b have an entry
     P_fg(a, b)   = sum over those rows of f(row, a) * g(row, b)
 
-i.e. matrix products ``F_a^T G_b``. Generating every pair of entries inside each row with a
-self-join would emit ``k^2`` rows for a row with ``k`` entries: a single hot row (a heavy
-rater, a very common term) then becomes one huge task. Instead the matrix is cut into tiles:
+``cooccurrence_sums`` computes them for all pairs of columns that share a row, by joining the matrix
+with itself on the row. A row with k entries makes k^2 pairs, so one hot row (a heavy rater, a
+common term) would become one huge task. Rows with more than a small share of all pairs are
+therefore cut into segments, and only pairs of segments meet: an entry is copied once per segment of
+its own row, however many columns there are, and a row of any length is dealt out to many tasks.
 
-* rows are hashed into ``C`` chunks of about ``rows_per_chunk`` rows;
-* left columns into ``BL`` blocks and right columns into ``BR`` blocks of about
-  ``cols_per_block`` columns each;
-* every left entry is sent to the ``BR`` tiles of its (chunk, left block) and every right entry
-  to the ``BL`` tiles of its (chunk, right block).
-
-Each tile is one bounded ``applyInPandas`` group (at most about rows_per_chunk x cols_per_block
-entries per side, whatever the skew of a single row or column). Inside it the products are
-dense NumPy matrix multiplications over the tile, already summed over the chunk's rows, and
-only pairs that share a row are emitted. A final ``groupBy`` on the pair adds the partial sums
-of the chunks (a partial aggregation, so at most one row per pair and task is shuffled).
-
-Shuffle volume is ``|left| * BR + |right| * BL`` entries, which stays small while the number of
-columns is moderate (a catalog of items, a bounded set of target users).
+``requested_sums`` computes them for given pairs only, by looking up the entries of the column that
+has fewer of them.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# The tile functions run in Python workers; ship them by value so the workers need NumPy and
-# pandas but not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+#: Share of all pairs that one place may form; fewer than 10,000 rows exceed it.
+PLACE_SHARE = 1e-4
+#: Pairs that a place may always form, and pairs that a task forms, on average.
+PLACE_PAIRS = 1 << 20
+TASK_PAIRS = 1 << 22
+
+Products = dict[str, tuple[str | None, str | None]]
+
 
+def _side(entries: DataFrame, row: str, col: str, prefix: str, features: set[str | None]) -> DataFrame:
+    values = [F.col(f).cast("double").alias(f"{prefix}_{f}") for f in sorted(f for f in features if f)]
+    return entries.select(F.col(row).alias("row"), F.col(col).alias(f"col_{prefix}"), *values)
 
-def _approx_distinct(df: DataFrame, *cols: str) -> list[int]:
-    row = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).collect()[0]
-    return [int(row[c] or 0) for c in cols]
 
+def _summed(pairs: DataFrame, products: Products) -> DataFrame:
+    def product(f: str | None, g: str | None) -> Column:
+        factors = [F.col(f"{side}_{name}") for side, name in (("a", f), ("b", g)) if name]
+        return factors[0] * factors[1] if len(factors) == 2 else factors[0] if factors else F.lit(1.0)
 
-def cooccurrence_sums(
-    left: DataFrame,
-    right: DataFrame,
-    row: str,
-    col: str,
-    products: dict[str, tuple[str | None, str | None]],
-    rows_per_chunk: int = 2048,
-    cols_per_block: int = 512,
-) -> DataFrame:
-    """Sums over shared rows for every (left column a, right column b) sharing at least one row.
+    sums = [F.sum(product(*features)).alias(name) for name, features in products.items()]
+    return pairs.groupBy("col_a", "col_b").agg(F.count(F.lit(1)).alias("n"), *sums)
+
+
+def cooccurrence_sums(left: DataFrame, right: DataFrame, row: str, col: str, products: Products, place_pairs: int = PLACE_PAIRS) -> DataFrame:
+    """Sums over shared rows for every (left column a, right column b) that share at least one row.
 
     ``left`` and ``right`` hold entries ``(row, col, features...)``, at most one entry per
     (row, col). ``products`` maps an output name to a pair (left feature, right feature); a
     feature of ``None`` stands for 1 (presence). Returns ``col_a, col_b, n`` plus one double
-    column per product. Pairs with ``a == b`` are included when both sides contain them.
-
-    Sparse tiles are summed pair by pair instead of as dense products.
+    column per product. Pairs with ``a == b`` are included when both sides contain them; a filter
+    on the two columns is applied before pairs are formed or summed.
+    """
+    a = _side(left, row, col, "a", {f for f, _ in products.values()})
+    b = _side(right, row, col, "b", {g for _, g in products.values()})
+    if left is right:
+        sizes = a.groupBy("row").agg(F.count(F.lit(1)).alias("a")).withColumn("b", F.col("a"))
+    else:
+        both = a.select("row", F.lit(1).alias("a"), F.lit(0).alias("b")).unionAll(b.select("row", F.lit(0), F.lit(1)))
+        sizes = both.groupBy("row").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    formed = F.col("a").cast("double") * F.col("b")
+    total = sizes.agg(F.sum(formed)).first()[0] or 0
+    # what follows is cut by the pairs it leads to, not by its own size
+    tasks = max(int(total // TASK_PAIRS) + 1, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    limit = max(total * PLACE_SHARE, place_pairs)
+    parts = [F.ceil(F.col(side) / limit**0.5).alias(f"{side}_parts") for side in ("a", "b")]
+    long_rows = F.broadcast(sizes.where(formed > limit).select("row", *parts))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each entry with its segment, once for every segment of the other side's row."""
+        own_parts, other_parts = (F.coalesce(f"{s}_parts", F.lit(1)) for s in (own, other))
+        placed = side.join(long_rows, "row", "left").select(
+            *side.columns, F.pmod(F.xxhash64(f"col_{own}"), own_parts).alias(f"{own}_part"),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), other_parts - 1)).alias(f"{other}_part"),
+        )
+        return placed.repartition(tasks, "row", "a_part", "b_part")
+
+    return _summed(dealt(a, "a", "b").join(dealt(b, "b", "a"), ["row", "a_part", "b_part"]), products)
+
+
+def requested_sums(pairs: DataFrame, left: DataFrame, right: DataFrame, row: str, col: str, products: Products) -> DataFrame:
+    """The sums of ``cooccurrence_sums`` for the given, different pairs (col_a, col_b) only.
+
+    Pairs that share no row are left out.
     """
-    left_feats = sorted({lf for lf, _ in products.values() if lf})
-    right_feats = sorted({rf for _, rf in products.values() if rf})
-    slots = max(len(left_feats), len(right_feats), 1)
-
-    rows_l, cols_l = _approx_distinct(left, row, col)
-    rows_r, cols_r = (rows_l, cols_l) if right is left else _approx_distinct(right, row, col)
-    chunks = max(1, math.ceil(max(rows_l, rows_r) / rows_per_chunk))
-    blocks_l = max(1, math.ceil(cols_l / cols_per_block))
-    blocks_r = max(1, math.ceil(cols_r / cols_per_block))
-
-    col_type = left.schema[col].dataType
-
-    def tag(df: DataFrame, side: int, feats: list[str]) -> DataFrame:
-        own_blocks, other_blocks = (blocks_l, blocks_r) if side == 0 else (blocks_r, blocks_l)
-        own = F.pmod(F.xxhash64(F.col(col)), F.lit(own_blocks)).cast("int")
-        other = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-        values = [F.col(f).cast("double").alias(f"v{i}") for i, f in enumerate(feats)]
-        values += [F.lit(None).cast("double").alias(f"v{i}") for i in range(len(feats), slots)]
-        lb, rb = (own, other) if side == 0 else (other, own)
-        return df.select(
-            F.pmod(F.xxhash64(F.col(row)), F.lit(chunks)).cast("int").alias("_chunk"),
-            lb.alias("_lb"),
-            rb.alias("_rb"),
-            F.lit(side).cast("byte").alias("_side"),
-            F.col(row).alias("_row"),
-            F.col(col).alias("_col"),
-            *values,
-        )
-
-    tiles_input = tag(left, 0, left_feats).unionByName(tag(right, 1, right_feats))
-
-    names = list(products)
-    spec = [
-        (left_feats.index(lf) if lf else None, right_feats.index(rf) if rf else None)
-        for lf, rf in (products[n] for n in names)
-    ]
-    out_schema = T.StructType(
-        [T.StructField("col_a", col_type), T.StructField("col_b", col_type), T.StructField("n", T.LongType())]
-        + [T.StructField(n, T.DoubleType()) for n in names]
-    )
-
-    def tile(pdf: pd.DataFrame) -> pd.DataFrame:
-        lpart = pdf[pdf["_side"] == 0]
-        rpart = pdf[pdf["_side"] == 1]
-        if lpart.empty or rpart.empty:
-            return pd.DataFrame({f.name: [] for f in out_schema.fields})
-        row_codes, _ = pd.factorize(pd.concat([lpart["_row"], rpart["_row"]], ignore_index=True))
-        n_rows = int(row_codes.max()) + 1
-        lrow, rrow = row_codes[: len(lpart)], row_codes[len(lpart):]
-        lcol, lkeys = pd.factorize(lpart["_col"])
-        rcol, rkeys = pd.factorize(rpart["_col"])
-        lvals = [lpart[f"v{i}"].to_numpy(dtype=float) for i in range(len(left_feats))]
-        rvals = [rpart[f"v{i}"].to_numpy(dtype=float) for i in range(len(right_feats))]
-        n_pairs = int(np.dot(np.bincount(lrow, minlength=n_rows), np.bincount(rrow, minlength=n_rows)))
-        dense_cost = n_rows * len(lkeys) * len(rkeys)
-        if n_pairs * 8 < dense_cost:
-            return _sparse_tile(lrow, lcol, lvals, rrow, rcol, rvals, lkeys, rkeys, names, spec)
-        return _dense_tile(n_rows, lrow, lcol, lvals, rrow, rcol, rvals, lkeys, rkeys, names, spec)
-
-    partial = tiles_input.groupBy("_chunk", "_lb", "_rb").applyInPandas(tile, out_schema)
-    if chunks == 1:
-        return partial
-    return partial.groupBy("col_a", "col_b").agg(
-        F.sum("n").alias("n"), *[F.sum(n).alias(n) for n in names]
-    )
-
-
-def _dense_tile(n_rows, lrow, lcol, lvals, rrow, rcol, rvals, lkeys, rkeys, names, spec) -> pd.DataFrame:
-    """Products as dense matrix multiplications over the tile's rows."""
-
-    def dense(rows, cols, width, values):
-        m = np.zeros((n_rows, width))
-        m[rows, cols] = values
-        return m
-
-    lpres = dense(lrow, lcol, len(lkeys), 1.0)
-    rpres = dense(rrow, rcol, len(rkeys), 1.0)
-    lmats = [dense(lrow, lcol, len(lkeys), v) for v in lvals]
-    rmats = [dense(rrow, rcol, len(rkeys), v) for v in rvals]
-    shared = lpres.T @ rpres
-    ia, ib = np.nonzero(shared > 0.5)
-    out = {
-        "col_a": np.asarray(lkeys)[ia],
-        "col_b": np.asarray(rkeys)[ib],
-        "n": np.rint(shared[ia, ib]).astype(np.int64),
-    }
-    for name, (li, ri) in zip(names, spec):
-        a = lmats[li] if li is not None else lpres
-        b = rmats[ri] if ri is not None else rpres
-        out[name] = (a.T @ b)[ia, ib]
-    return pd.DataFrame(out)
-
-
-# Pair contributions handled at once by the sparse path; larger tiles are summed in batches.
-_PAIR_BATCH = 4_000_000
-
-
-def _sparse_tile(lrow, lcol, lvals, rrow, rcol, rvals, lkeys, rkeys, names, spec) -> pd.DataFrame:
-    """Products for sparse tiles: pair each left entry with the right entries of its row, then
-    add the contributions per (a, b). Left entries are taken in batches of about
-    ``_PAIR_BATCH`` pair contributions, so memory stays bounded by the batch plus the distinct
-    pairs of the tile."""
-    lorder = np.argsort(lrow, kind="stable")
-    rorder = np.argsort(rrow, kind="stable")
-    lrow_s = lrow[lorder]
-    rrow_s = rrow[rorder]
-    n_rows = int(max(lrow.max(), rrow.max())) + 1
-    r_count = np.bincount(rrow_s, minlength=n_rows)
-    r_start = np.concatenate(([0], np.cumsum(r_count)[:-1]))
-    reps_all = r_count[lrow_s]
-    width = len(rkeys)
-    ends = np.cumsum(reps_all)
-    cuts = np.searchsorted(ends, np.arange(_PAIR_BATCH, int(ends[-1]) if len(ends) else 0, _PAIR_BATCH))
-    bounds = [0, *sorted(set(int(c) + 1 for c in cuts)), len(lrow_s)]
-
-    partial_keys, partial_n, partial_sums = [], [], []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        if hi <= lo:
-            continue
-        reps = reps_all[lo:hi]
-        total = int(reps.sum())
-        if total == 0:
-            continue
-        left_i = np.repeat(np.arange(lo, hi), reps)
-        first = np.repeat(np.cumsum(reps) - reps, reps)
-        right_i = np.repeat(r_start[lrow_s[lo:hi]], reps) + (np.arange(total) - first)
-        li = lorder[left_i]
-        ri = rorder[right_i]
-        key = lcol[li].astype(np.int64) * width + rcol[ri].astype(np.int64)
-        uniq, inverse = np.unique(key, return_inverse=True)
-        partial_keys.append(uniq)
-        partial_n.append(np.bincount(inverse, minlength=len(uniq)))
-        sums = []
-        for lf, rf in spec:
-            w = np.ones(total)
-            if lf is not None:
-                w = w * lvals[lf][li]
-            if rf is not None:
-                w = w * rvals[rf][ri]
-            sums.append(np.bincount(inverse, weights=w, minlength=len(uniq)))
-        partial_sums.append(sums)
-
-    if not partial_keys:
-        return pd.DataFrame({"col_a": [], "col_b": [], "n": [], **{n: [] for n in names}})
-    keys = np.concatenate(partial_keys)
-    uniq, inverse = np.unique(keys, return_inverse=True)
-    out = {
-        "col_a": np.asarray(lkeys)[uniq // width],
-        "col_b": np.asarray(rkeys)[uniq % width],
-        "n": np.bincount(inverse, weights=np.concatenate(partial_n), minlength=len(uniq)).round().astype(np.int64),
-    }
-    for k, name in enumerate(names):
-        out[name] = np.bincount(inverse, weights=np.concatenate([p[k] for p in partial_sums]), minlength=len(uniq))
-    return pd.DataFrame(out)
+    a = _side(left, row, col, "a", {f for f, _ in products.values()})
+    b = _side(right, row, col, "b", {g for _, g in products.values()})
+    sizes = [side.groupBy(f"col_{s}").agg(F.count(F.lit(1)).alias(f"{s}_size")) for s, side in (("a", a), ("b", b))]
+    sized = pairs.select("col_a", "col_b").join(sizes[0], "col_a").join(sizes[1], "col_b")
+    from_a = sized.where("a_size <= b_size").select("col_a", "col_b").join(a, "col_a").join(b, ["col_b", "row"])
+    from_b = sized.where("a_size > b_size").select("col_a", "col_b").join(b, "col_b").join(a, ["col_a", "row"])
+    return _summed(from_a.unionByName(from_b), products)

@@ -45,10 +45,13 @@ def _postings(spark, tables_dir) -> DataFrame:
     return text.term_postings(text.item_tokens(text.clean_item_text(_items(spark, tables_dir))))
 
 
+def _text_entries(spark, tables_dir) -> DataFrame:
+    return _checkpoint(spark, text.similarity_entries(_postings(spark, tables_dir)))
+
+
 def _content(spark, tables_dir) -> DataFrame:
     """The text similarity triangle (item_a < item_b, sim > 0), materialised once."""
-    scores = text.bm25_scores(_checkpoint(spark, _postings(spark, tables_dir)))
-    return _checkpoint(spark, text.content_similarity(scores))
+    return _checkpoint(spark, text.content_similarity(_text_entries(spark, tables_dir)))
 
 
 def _hybrid(spark, tables_dir, ratings: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def item_duplicate_bodies_job(spark, tables_dir):
 
 
 def most_similar_items_job(spark, tables_dir):
-    return text.most_similar_items(_content(spark, tables_dir), k=1)
+    return text.closest_items(_text_entries(spark, tables_dir), k=1)
 
 
 def similarity_file_roundtrip_job(spark, tables_dir):
@@ -160,9 +163,9 @@ def _target_ratings(ratings: DataFrame, targets: DataFrame) -> DataFrame:
 def cosine_recommendations_job(spark, tables_dir):
     ratings = _ratings(spark, tables_dir)
     mine = _target_ratings(ratings, _targets(spark, tables_dir))
-    est = rec.item_cosine_estimates(
-        mine, sim.item_cosine_pairs(ratings), sim.defined_items(ratings), rec.rating_bounds(ratings)
-    )
+    rated = mine.select("item_id").distinct()
+    cos = sim.item_cosine_pairs(ratings, rated)
+    est = rec.item_cosine_estimates(mine, cos, sim.defined_items(ratings), rec.rating_bounds(ratings))
     return rec.top_n(rec.unrated(est, mine), 100)
 
 
@@ -223,36 +226,42 @@ def _split(spark, tables_dir):
     return ratings, train, test
 
 
-def _evaluate_item_based(train, test, triangle):
-    est = rec.requested_item_estimates(test, train, text.both_ways(triangle), rec.rating_bounds(train))
+def _asked_pairs(test, train):
+    """The item pairs (test item, training item of the same user) whose similarity an evaluation needs."""
+    rated = train.select("user_id", F.col("item_id").alias("item_a"))
+    pairs = rated.join(test.select("user_id", F.col("item_id").alias("item_b")), "user_id").where("item_a != item_b")
+    return pairs.select("item_a", "item_b").distinct()
+
+
+def _evaluate_item_based(train, test, pairs, support=None):
+    similar = pairs.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("other_id"), "sim")
+    est = rec.requested_item_estimates(test, train, similar, rec.rating_bounds(train), support=support)
     return rec.rmse(est, test)
 
 
 def evaluate_item_content_job(spark, tables_dir):
     _, train, test = _split(spark, tables_dir)
-    return _evaluate_item_based(train, test, _content(spark, tables_dir))
+    similar = text.requested_similarity(_text_entries(spark, tables_dir), _asked_pairs(test, train))
+    return _evaluate_item_based(train, test, similar.where("sim > 0"))
 
 
 def evaluate_item_hybrid_job(spark, tables_dir):
+    """The hybrid rescales whole rows of both similarities, so here all pairs are needed."""
     ratings, train, test = _split(spark, tables_dir)
-    return _evaluate_item_based(train, test, _hybrid(spark, tables_dir, ratings))
+    hybrid = text.both_ways(_hybrid(spark, tables_dir, ratings)).toDF("item_a", "item_b", "sim")
+    return _evaluate_item_based(train, test, hybrid)
 
 
 def evaluate_item_cosine_job(spark, tables_dir):
     """Cosine from all effective ratings, estimates from the training ratings."""
     ratings, train, test = _split(spark, tables_dir)
-    cos = sim.item_cosine_pairs(ratings).select(
-        F.col("item_a").alias("item_id"), F.col("item_b").alias("other_id"), "sim"
-    )
-    support = rec.cosine_support(train, sim.defined_items(ratings))
-    est = rec.requested_item_estimates(test, train, cos, rec.rating_bounds(train), support=support)
-    return rec.rmse(est, test)
+    cos = sim.requested_item_cosine(ratings, _asked_pairs(test, train))
+    return _evaluate_item_based(train, test, cos, rec.cosine_support(train, sim.defined_items(ratings)))
 
 
 def _evaluate_user_based(train, test, user_sim):
     neighbors = sim.user_neighborhood(user_sim, USER_THRESHOLD)
-    est = rec.user_based_estimates(neighbors, train, rec.rating_bounds(train))
-    return rec.rmse(est.join(test.select("user_id", "item_id"), ["user_id", "item_id"], "left_semi"), test)
+    return rec.rmse(rec.requested_user_estimates(test, neighbors, train, rec.rating_bounds(train)), test)
 
 
 def evaluate_user_pearson_job(spark, tables_dir):
@@ -507,7 +516,7 @@ SELECT p.item_a, p.item_b,
        + (1 - {HYBRID_WEIGHT}) * (p.sim - tr.lo) / (tr.hi - tr.lo) AS sim
 FROM con p JOIN cr ON cr.a = p.item_a JOIN tr ON tr.a = p.item_a
 LEFT JOIN cos ON cos.item_a = p.item_a AND cos.item_b = p.item_b
-WHERE p.item_b IN (SELECT item_id FROM cat) AND cr.hi > cr.lo AND tr.hi > tr.lo
+WHERE p.item_b IN (SELECT item_id FROM cat) AND cr.hi - cr.lo > 1e-9 AND tr.hi - tr.lo > 1e-9
 """
 
 HYBRID_RECOMMENDATIONS_SQL = _top_n_sql(f"""

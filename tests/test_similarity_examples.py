@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators import recommend as rec
 from ridgeline.operators import similarity as sim
 from ridgeline.operators import text
-from ridgeline.operators.cooccurrence import cooccurrence_sums
+from ridgeline.operators.cooccurrence import cooccurrence_sums, requested_sums
 
 RATINGS = [
     (1, 1, 4.0), (1, 2, 2.0), (1, 3, -2.0),
@@ -110,22 +110,28 @@ def test_bm25_example(postings):
 
 
 def test_content_similarity_example(postings):
-    rows = text.content_similarity(text.bm25_scores(postings)).collect()
+    rows = text.content_similarity(text.similarity_entries(postings)).collect()
     assert [(r["item_a"], r["item_b"]) for r in rows] == [(1, 2)]
     assert rows[0]["sim"] == pytest.approx(0.436605, abs=1e-6)
 
 
+def test_hybrid_of_a_constant_row_is_undefined(spark):
+    # both users rate the two items in proportion, so their cosine is 1 but for rounding
+    ratings = spark.createDataFrame([(1, 1, 1.0), (1, 2, 2.0), (2, 1, 2.0), (2, 2, 4.0)], "user_id bigint, item_id bigint, rating double")
+    content = spark.createDataFrame([(1, 2, 0.5)], "item_a bigint, item_b bigint, sim double")
+    assert sim.hybrid_similarity(ratings, content).count() == 0
+
+
 def test_clean_text_order_of_steps(spark):
     items = spark.createDataFrame([(1, "<p>A &amp;" + "B &lt;i&gt;</p> &amp;lt; &#233; &nbsp;")], "item_id bigint, text string")
     got = text.clean_item_text(items).collect()[0]["text"]
     assert got == "a &b <i> &lt; é &nbsp;"
 
 
-@pytest.mark.parametrize("chunk,block", [(1, 1), (2, 2), (4096, 4096)])
-def test_cooccurrence_tiles_do_not_change_results(spark, ratings, chunk, block):
+@pytest.mark.parametrize("place_pairs", [1, 4, 1 << 20])
+def test_segments_of_rows_do_not_change_sums(spark, ratings, place_pairs):
     entries = ratings.select("user_id", "item_id", F.col("rating").alias("v"))
-    got = cooccurrence_sums(entries, entries, "user_id", "item_id", {"dot": ("v", "v")},
-                            rows_per_chunk=chunk, cols_per_block=block)
+    got = cooccurrence_sums(entries, entries, "user_id", "item_id", {"dot": ("v", "v")}, place_pairs=place_pairs)
     dots = {(r["col_a"], r["col_b"]): (r["n"], r["dot"]) for r in got.collect()}
     # brute force over all pairs of entries sharing a user
     expected = {}
@@ -150,55 +156,27 @@ def test_holdout_split_is_deterministic_and_disjoint(spark, ratings):
     assert len(keys) == len(set(keys))
 
 
-def test_sparse_and_dense_tiles_agree():
-    import numpy as np
-
-    from ridgeline.operators.cooccurrence import _dense_tile, _sparse_tile
-
-    rng = np.random.default_rng(3)
-    n = 400
-    lrow, lcol = rng.integers(0, 50, n), rng.integers(0, 30, n)
-    keep = np.unique(lrow * 100 + lcol, return_index=True)[1]
-    lrow, lcol = lrow[keep], lcol[keep]
-    rrow, rcol = rng.integers(0, 50, n), rng.integers(0, 20, n)
-    keep = np.unique(rrow * 100 + rcol, return_index=True)[1]
-    rrow, rcol = rrow[keep], rcol[keep]
-    lv, rv = [rng.normal(size=len(lrow))], [rng.normal(size=len(rrow))]
-    lkeys, rkeys = np.arange(30) + 1000, np.arange(20) + 2000
-    spec = [(0, 0), (0, None), (None, 0)]
-    names = ["xy", "x", "y"]
-    dense = _dense_tile(50, lrow, lcol, lv, rrow, rcol, rv, lkeys, rkeys, names, spec)
-    sparse = _sparse_tile(lrow, lcol, lv, rrow, rcol, rv, lkeys, rkeys, names, spec)
-    d = dense.sort_values(["col_a", "col_b"]).reset_index(drop=True)
-    s = sparse.sort_values(["col_a", "col_b"]).reset_index(drop=True)
-    assert (d[["col_a", "col_b", "n"]].to_numpy() == s[["col_a", "col_b", "n"]].to_numpy()).all()
-    assert np.allclose(d[names].to_numpy(), s[names].to_numpy())
-
-
-def test_sparse_tile_batches_do_not_change_sums(monkeypatch):
-    import numpy as np
-
-    from ridgeline.operators import cooccurrence as co
-
-    rng = np.random.default_rng(5)
-    lrow, lcol = np.repeat(np.arange(40), 5), np.tile(np.arange(5), 40)
-    rrow, rcol = np.repeat(np.arange(40), 7), np.tile(np.arange(7), 40)
-    lv, rv = [rng.normal(size=len(lrow))], [rng.normal(size=len(rrow))]
-    args = (lrow, lcol, lv, rrow, rcol, rv, np.arange(5), np.arange(7), ["xy"], [(0, 0)])
-    whole = co._sparse_tile(*args)
-    monkeypatch.setattr(co, "_PAIR_BATCH", 13)
-    batched = co._sparse_tile(*args)
-    a = whole.sort_values(["col_a", "col_b"]).reset_index(drop=True)
-    b = batched.sort_values(["col_a", "col_b"]).reset_index(drop=True)
-    assert (a["n"] == b["n"]).all() and (a["n"] == 40).all()
-    assert np.allclose(a["xy"], b["xy"])
-
-
-def test_tiles_with_one_side_only(spark):
+def test_one_row_with_nearly_all_entries(spark):
+    entries = spark.range(300).selectExpr("if(id < 290, 0, id) AS row", "id AS col", "cast(id AS double) AS v")
+    sums = cooccurrence_sums(entries, entries.where("col % 7 = 0"), "row", "col", {"dot": ("v", "v"), "right": (None, "v")}, place_pairs=50)
+    got = {(r["col_a"], r["col_b"]): (r["n"], r["dot"], r["right"]) for r in sums.collect()}
+    assert got == {(a, b): (1, a * b, b) for a in range(300) for b in range(0, 300, 7) if a == b or max(a, b) < 290}
+
+
+def test_requested_sums_equal_those_of_all_pairs(spark, ratings):
+    entries = ratings.select("user_id", "item_id", F.col("rating").alias("v"))
+    products = {"dot": ("v", "v"), "left": ("v", None)}
+    every = cooccurrence_sums(entries, entries, "user_id", "item_id", products)
+    asked = spark.createDataFrame([(1, 2), (2, 1), (4, 1), (1, 4), (3, 3), (1, 5), (1, 99)], "col_a bigint, col_b bigint")
+    got = requested_sums(asked, entries, entries, "user_id", "item_id", products)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, every.join(asked, ["col_a", "col_b"], "left_semi").collect()))
+
+
+def test_rows_with_one_side_only(spark):
     # rows 1-3 only on the left, rows 4-6 only on the right, 7 on both
     left = spark.createDataFrame([(r, 10 + r % 2, 1.0) for r in (1, 2, 3, 7)], "row bigint, col bigint, v double")
     right = spark.createDataFrame([(r, 20 + r % 3, 2.0) for r in (4, 5, 6, 7)], "row bigint, col bigint, v double")
-    got = cooccurrence_sums(left, right, "row", "col", {"dot": ("v", "v")}, rows_per_chunk=1, cols_per_block=1)
+    got = cooccurrence_sums(left, right, "row", "col", {"dot": ("v", "v")}, place_pairs=1)
     assert [(r["col_a"], r["col_b"], r["n"], r["dot"]) for r in got.collect()] == [(11, 21, 1, 2.0)]
 
 
@@ -210,3 +188,16 @@ def test_duplicate_item_texts(spark):
     )
     got = sorted(tuple(r) for r in text.duplicate_item_texts(text.clean_item_text(items)).collect())
     assert got == [(1, 1, 3), (1, 3, 3), (1, 4, 3)]
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_closest_items_equal_those_of_the_whole_matrix(spark, k):
+    # made-up texts: common words everywhere, rarer ones in groups, some copies and one text of its own
+    texts = [" ".join(f"w{(i * j * j) % (3 + 5 * j)}" for j in range(1, 12)) + f" g{i % 9} g{i % 9}x{i % 4}" for i in range(80)]
+    items = spark.createDataFrame([*enumerate(texts), (90, texts[3]), (91, texts[3]), (92, "alone")], "item_id bigint, text string")
+    entries = text.similarity_entries(text.term_postings(text.item_tokens(items)))
+    every = text.both_ways(text.content_similarity(entries)).toDF("item_a", "item_b", "sim")
+    expected = text.top_similar(every, k).select("item_id", "rank", "other_id", F.round("sim", 9)).collect()
+    got = text.closest_items(entries, k).select("item_id", "rank", "other_id", F.round("sim", 9)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+    assert len(got) == 82 * k
