@@ -4,9 +4,10 @@
   file sink commits each micro-batch in its own log, so after a stop and restart every input
   row is in the table exactly once.
 * ``running_trip_stats``: per-taxi total, shortest and longest trip time kept in the state
-  store and published after each micro-batch as a new snapshot ``batch_id=<n>`` of the table
-  (complete output; re-running a batch after a failure rewrites the same snapshot).
-* ``sliding_max``: maximum per key over sliding event-time windows with a watermark. Only
+  store. Each micro-batch publishes the taxis that it changed as ``batch_id=<n>`` of the table;
+  re-running a batch after a failure rewrites the same rows.
+* ``sliding_max``: maximum per key over sliding windows with a watermark, by the time of the
+  reading or, as a live monitor sees it, by its time of arrival. Only
   finished windows are emitted (append mode); each micro-batch writes them to a typed Parquet
   table and to one text folder per slide with lines ``(key,max)``, both below a folder named
   after the batch, so a replayed batch rewrites the same files instead of adding duplicates.
@@ -40,7 +41,7 @@ def ingest(readings: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def running_trip_stats(trips: DataFrame, table: str, checkpoint: str) -> None:
-    """Maintain per-medallion total/min/max trip time; each batch publishes a full snapshot."""
+    """Maintain per-medallion total/min/max trip time; each batch publishes the taxis that have changed."""
     t = F.col("trip_time_in_secs")
     stats = trips.groupBy("medallion").agg(
         F.sum(t.cast("bigint")).alias("total_secs"), F.min(t).alias("min_secs"), F.max(t).alias("max_secs")
@@ -49,14 +50,14 @@ def running_trip_stats(trips: DataFrame, table: str, checkpoint: str) -> None:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
 
-    _run(stats.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(stats.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
 
 def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The most recent snapshot written by ``running_trip_stats``."""
+    """Each taxi's latest statistics written by ``running_trip_stats``."""
     versions = spark.read.parquet(table)
-    latest = versions.agg(F.max("batch_id")).collect()[0][0]
-    return versions.filter(F.col("batch_id") == latest).drop("batch_id")
+    stats = F.struct("total_secs", "min_secs", "max_secs")
+    return versions.groupBy("medallion").agg(F.max_by(stats, "batch_id").alias("stats")).select("medallion", "stats.*")
 
 
 def sliding_max(
@@ -96,7 +97,8 @@ def write_finished_windows(windows: DataFrame, key_col: str, out: str, checkpoin
             rows.drop("slide").write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
             line: Column = F.concat(F.lit("("), F.col(key_col).cast("string"), F.lit(","),
                                     F.col("max_value").cast("string"), F.lit(")"))
-            (rows.select("slide", line.alias("value")).repartition("slide")
+            # by ranges, so that a slide makes few files but one with very many keys is split
+            (rows.repartitionByRange("slide", key_col).select("slide", line.alias("value"))
              .write.mode("overwrite").partitionBy("slide").text(os.path.join(slides, f"batch_id={batch_id}")))
         finally:
             rows.unpersist()
@@ -118,3 +120,11 @@ def ozone_windows(lines: DataFrame, window: str = "45 seconds", slide: str = "15
     """Sliding maximum of ozone per coordinate pair over validated pollution lines with a time."""
     readings = pollution_scan(lines).filter(F.col("event_ts").isNotNull())
     return sliding_max(readings, "event_ts", "station_key", "ozone", window, slide)
+
+
+def solar_arrival_windows(lines: DataFrame, window: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
+    """Sliding maximum of solar panel current per station by arrival: a late reading counts when it arrives.
+
+    Lines must be read in the order of their arrival, up to the files that one micro-batch takes.
+    """
+    return sliding_max(sensor_scan(lines), "received_at", "station_id", "solar_current", window, slide, watermark="0 seconds")
