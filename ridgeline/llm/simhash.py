@@ -1,9 +1,13 @@
 """SimHash near-duplicates: fingerprints of shingles, linked by meeting in the middle.
 
 Two fingerprints within ``max_distance`` bits have a common variant within half that distance of
-both. Every distinct fingerprint therefore states all variants in that ball, and fingerprints that
-state the same variant are linked. All fingerprints with one variant are close to each other, so
-each is linked to the smallest only: no group is ever expanded into pairs.
+both. So all variants in that ball around every distinct fingerprint are stated, and fingerprints
+that state the same variant are linked.
+
+This is done for a short distance first. In a large group of near-duplicates nearly all are linked by
+then, and from there on a group states each variant once, however many of its members are close to
+it. Groups with a common variant are each linked to the smallest only: no group is ever expanded
+into pairs.
 
 A ball of two bits has 2,081 variants. They are exchanged as packed 32-bit keys, which tell the
 blocks of fingerprints which variants occur again; only these are then written out in full.
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.llm.byte_text import LOWER, mixed
+from ridgeline.llm.byte_text import LOWER, distinct, mixed
 from ridgeline.llm.components import components
 from ridgeline.llm.exchange import PACKED, bucket_bits, found_again, pack, packed_batch, unpack
 from ridgeline.session import materialize, read_table
@@ -64,21 +68,26 @@ def ball(radius: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(64), n)], np.uint64)
 
 
-def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links (low, high) that connect all fingerprints within ``max_distance`` bits of each other.
+def near_links(members: DataFrame, distance: int) -> DataFrame:
+    """Links (low, high) between the groups of all fingerprints within ``distance`` bits of each other.
 
-    ``fingerprints`` has one column of distinct numbers. Fingerprints with a common variant are each
-    linked to the smallest of them, so not every close pair has its own link, but each has a path.
+    ``members`` has two numbers a row: different fingerprints, and their groups so far. Groups with a
+    common variant are each linked to one of them, so not every close pair has its own link, but each
+    has a path.
     """
-    masks = ball((max_distance + 1) // 2)
+    # one end of a link is within the shorter half of the distance of the variant, the other within the longer
+    masks = ball((distance + 1) // 2)
+    shorter = len(ball(distance // 2))
 
     def blocks(batches):
         for batch in batches:
-            values = np.sort(batch.column(0).to_numpy())
-            parts = [values[i : i + BLOCK] for i in range(0, len(values), BLOCK)]
-            yield pa.RecordBatch.from_arrays([pa.array([int(x[0]) for x in parts], pa.int64()), pa.array([x.tobytes() for x in parts], pa.binary())], ["owner", "values"])
+            values, groups = (column.to_numpy() for column in batch.columns)
+            starts = range(0, len(values), BLOCK)
+            columns = [[int(values[i]) for i in starts], *([x[i : i + BLOCK].tobytes() for i in starts] for x in (values, groups))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], ["owner", "values", "groups"])
 
-    stored = materialize(fingerprints.mapInArrow(blocks, "owner bigint, values binary"), "fingerprints")
+    in_order = members.repartitionByRange(*members.columns[::-1]).sortWithinPartitions(*members.columns[::-1])
+    stored = materialize(in_order.mapInArrow(blocks, "owner bigint, values binary, groups binary"), "fingerprints")
     count = stored.agg(F.sum(F.octet_length("values"))).first()[0] or 0
     bits = bucket_bits(count // 8 * len(masks))
     tasks = count // 8 // (TASK_BLOCKS * BLOCK) + 1
@@ -87,10 +96,16 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
         found = (np.frombuffer(values, np.uint64)[:, None] ^ masks).ravel()
         return found, mixed(found) >> np.uint64(32 - bits)
 
+    def numbered(groups: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The block's different groups, and the number of each variant's group among them."""
+        groups, number = np.unique(np.frombuffer(groups, np.int64), return_inverse=True)
+        return groups, np.repeat(number.astype(np.uint64), len(masks))
+
     def state(batches):
+        width = np.uint64(BLOCK.bit_length())
         for batch in batches:
-            for owner, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                keys = np.sort(variants(values)[1])
+            for owner, values, groups in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                keys = distinct(variants(values)[1] << width | numbered(groups)[1]) >> width  # one for each group
                 limits = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(32))
                 yield packed_batch([(k, owner, pack(x.astype(np.uint32))) for k, x in enumerate(np.split(keys, limits)) if len(x)])
 
@@ -99,28 +114,33 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
 
     def write_out(batches):
         for batch in batches:
-            for values, again in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for values, groups, again in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 wanted = np.sort(np.concatenate([unpack(x["keys"], np.uint32).astype(np.uint64) | np.uint64(x["bucket"] << 32) for x in again]))
                 found, keys = variants(values)
                 likely = np.zeros(1 << 24, bool)
                 likely[wanted & np.uint64(0xFFFFFF)] = True
                 at = np.flatnonzero(likely[keys & np.uint64(0xFFFFFF)])
                 at = at[wanted[np.minimum(np.searchsorted(wanted, keys[at]), len(wanted) - 1)] == keys[at]]
-                yield pa.RecordBatch.from_arrays([pa.array(found[at].view(np.int64)), pa.array(np.frombuffer(values, np.int64)[at // len(masks)])], ["variant", "fingerprint"])
+                groups, number = numbered(groups)
+                rows = np.unique(np.stack([found[at], number[at], at % len(masks) < shorter], axis=1), axis=0)
+                columns = [pa.array(rows[:, 0].view(np.int64)), pa.array(groups[rows[:, 1].astype(np.int64)]), pa.array(rows[:, 2] > 0)]
+                yield pa.RecordBatch.from_arrays(columns, ["variant", "member", "close"])
 
-    stated = stored.join(again, "owner").repartition(tasks, "owner").select("values", "again").mapInArrow(write_out, "variant bigint, fingerprint bigint")
-    # no variant has more fingerprints than a ball has members
-    least = F.min("fingerprint").over(Window.partitionBy("variant"))
-    links = stated.select(least.alias("low"), F.col("fingerprint").alias("high")).where("low != high")
-    return links.where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance).distinct()
+    stated = stored.join(again, "owner").repartition(tasks, "owner").select("values", "groups", "again").mapInArrow(write_out, "variant bigint, member bigint, close boolean")
+    # no variant has more groups than a ball has members
+    least = F.min(F.when(F.col("close"), F.col("member"))).over(Window.partitionBy("variant"))
+    return stated.select(least.alias("low"), F.col("member").alias("high")).where("low != high").distinct()
 
 
 def grouped(prints: DataFrame, max_distance: int) -> DataFrame:
-    """(fingerprint, root, first): for each fingerprint of ``prints`` the smallest one of its group, and the group's smallest doc_id."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprints")
-    roots = components(near_links(distinct.select("fingerprint"), max_distance)).withColumnRenamed("node", "fingerprint")
-    distinct = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    return distinct.select("fingerprint", "root").join(distinct.groupBy("root").agg(F.min("least").alias("first")), "root")
+    """(fingerprint, root, first): for each fingerprint of ``prints`` one that names its group, and the group's smallest doc_id."""
+    least = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprints")
+    members = least.select("fingerprint", F.col("fingerprint").alias("root"))
+    for distance in [*range(2, max_distance, 2), max_distance]:
+        merged = components(near_links(members, distance)).toDF("root", "onward")
+        members = materialize(members.join(merged, "root", "left").select("fingerprint", F.coalesce("onward", "root").alias("root")), "fingerprints")
+    members = members.join(least, "fingerprint")
+    return members.select("fingerprint", "root").join(members.groupBy("root").agg(F.min("least").alias("first")), "root").select("fingerprint", "root", "first")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -139,12 +159,12 @@ def first_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     Of several rows with this id one stays. A null id only stays in a group without any other.
     """
-    output = "_".join(["fingerprint", *docs.columns])
+    output, root = "_".join(["fingerprint", *docs.columns]), "_".join(["root", *docs.columns])
     stored = materialize(with_fingerprint(docs, output, text, shingle_words), "fingerprints")
-    groups = grouped(stored.select(F.col(doc_id).alias("doc_id"), F.col(output).alias("fingerprint")), max_distance).toDF("_root", "_fingerprint", "_first")
-    firsts = stored.join(groups, (stored[output] == groups["_fingerprint"]) & stored[doc_id].eqNullSafe(groups["_first"]))
-    root = F.col("_root").alias(output)
-    return firsts.select(*(stored[c] for c in docs.columns), root).dropDuplicates([output]).drop(output)
+    groups = grouped(stored.select(F.col(doc_id).alias("doc_id"), F.col(output).alias("fingerprint")), max_distance)
+    groups = groups.select(F.col("fingerprint").alias(output), F.col("root").alias(root), F.col("first").alias(root + "_first"))
+    firsts = stored.join(groups, output).where(F.col(doc_id).eqNullSafe(F.col(root + "_first")))
+    return firsts.dropDuplicates([root]).select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
