@@ -56,5 +56,7 @@ def clean_text(text: Column) -> Column:
 def kept_tokens(text: Column, stop_words: list[str] = STOP_WORDS) -> Column:
     """Lower-cased letter/digit runs of ``text`` without stop words, as an array."""
     tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    if not stop_words:
+        return tokens
     stops = F.array(*[F.lit(w) for w in stop_words])
     return F.filter(tokens, lambda t: ~F.array_contains(stops, t))

@@ -181,3 +181,15 @@ def unisex_names(names: DataFrame) -> DataFrame:
         "name", "female_births", "male_births",
         (F.col("female_births") / (F.col("female_births") + F.col("male_births"))).alias("female_share"),
     )
+
+
+def leading_death_causes(death_records: DataFrame, n: int = 10) -> DataFrame:
+    """Per age group and sex the ``n`` most frequent causes (categories of ICD-10 codes) and their share of its deaths."""
+    known = death_records.where("age_recode_12 IS NOT NULL AND sex IS NOT NULL AND icd10_code != ''")
+    causes = known.groupBy("age_recode_12", "sex", F.substring("icd10_code", 1, 3).alias("cause")).agg(F.count(F.lit(1)).alias("n_deaths"))
+    group = Window.partitionBy("age_recode_12", "sex")
+    ranked = causes.select(
+        "age_recode_12", "sex", F.row_number().over(group.orderBy(F.desc("n_deaths"), "cause")).alias("rank"),
+        "cause", "n_deaths", (F.col("n_deaths") / F.sum("n_deaths").over(group)).alias("share"),
+    )
+    return ranked.where(F.col("rank") <= n)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.parse import field, strict_int
@@ -60,3 +63,25 @@ def pollution_daily_profile(readings: DataFrame) -> DataFrame:
         F.max("ozone").alias("max_ozone"),
         F.avg("ozone").alias("mean_ozone"),
     )
+
+
+#: Readings that are compared with their neighbors in one place.
+CHUNK = 100_000
+
+
+def ozone_alerts(readings: DataFrame, threshold: int = 180, run: int = 3) -> DataFrame:
+    """station_key, event_ts, ozone of readings above ``threshold`` in a row of at least ``run`` such readings.
+
+    A station's readings follow each other by time, whatever file they came from; of several at one
+    time the highest counts. All readings are numbered in order and compared in chunks of equal size
+    that overlap at their ends, so a station may have any number of them.
+    """
+    timed = readings.where("event_ts IS NOT NULL").groupBy("station_key", "event_ts").agg(F.max("ozone").alias("ozone"))
+    placed = with_positions(timed, ["station_key", "event_ts"]).withColumn("own", F.floor(F.col("position") / CHUNK))
+    chunks = F.array_distinct(F.transform(F.array(F.lit(1 - run), F.lit(0), F.lit(run - 1)), lambda i: F.floor((F.col("position") + i) / CHUNK)))
+    order = Window.partitionBy("chunk").orderBy("position")
+    high = F.when(F.col("ozone") > threshold, F.col("station_key"))
+    met = placed.withColumn("chunk", F.explode(chunks)).withColumn("high", high)
+    beside = {i: F.coalesce(F.lead("high", i).over(order) == F.col("high"), F.lit(False)) for i in range(1 - run, run)}
+    in_run = reduce(or_, (reduce(and_, (beside[i] for i in range(first, first + run))) for first in range(1 - run, 1)))
+    return met.withColumn("alert", in_run).where("alert AND chunk = own").select("station_key", "event_ts", "ozone")

@@ -92,6 +92,11 @@ def married_share_by_month_job(spark, tables_dir):
     return ops.married_share_by_month(_deaths(spark, tables_dir))
 
 
+def leading_death_causes_job(spark, tables_dir):
+    """Per age group and sex the ten most frequent causes of death, over all records that name one."""
+    return ops.leading_death_causes(read_table(spark, tables_dir, "death_records"))
+
+
 def cohort_monthly_profile_job(spark, tables_dir):
     return ops.cohort_monthly_profile(_deaths(spark, tables_dir))
 
@@ -217,3 +222,11 @@ FROM (SELECT name, CAST(SUM(births) FILTER (WHERE gender = 'F') AS BIGINT) AS fe
       FROM {_VALID_NAMES} GROUP BY name)
 WHERE female_births IS NOT NULL AND male_births IS NOT NULL
 """
+
+LEADING_DEATH_CAUSES_SQL = """
+WITH c AS (SELECT age_recode_12, sex, substring(icd10_code, 1, 3) AS cause, COUNT(*) AS n_deaths FROM death_records
+           WHERE age_recode_12 IS NOT NULL AND sex IS NOT NULL AND icd10_code <> '' GROUP BY ALL)
+SELECT age_recode_12, sex, CAST(row_number() OVER (PARTITION BY age_recode_12, sex ORDER BY n_deaths DESC, cause) AS INTEGER) AS rank,
+       cause, n_deaths, n_deaths / SUM(n_deaths) OVER (PARTITION BY age_recode_12, sex) AS share
+FROM c QUALIFY rank <= 10
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators import sensors as ops
+from ridgeline.operators import words
 from ridgeline.operators.ordering import with_positions
 from ridgeline.session import new_output_dir, read_table
 from ridgeline.sources import corpus
@@ -83,6 +84,21 @@ def sensor_pair_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.station_means(pairs)
 
 
+def corpus_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each word of the corpus occurs, and in how many files."""
+    return words.word_counts(corpus_scan_job(spark, tables_dir))
+
+
+def corpus_collocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 pairs of neighboring words of the corpus that are most beyond chance."""
+    return words.collocations(corpus_scan_job(spark, tables_dir))
+
+
+def pollution_station_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with ozone above 180 in a row of at least three such readings of their station."""
+    return ops.ozone_alerts(pollution_scan(read_table(spark, tables_dir, "pollution_lines")))
+
+
 def station_daily_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and UTC day: valid readings and the range and mean of solar current."""
     return ops.station_daily_profile(sensor_scan(read_table(spark, tables_dir, "sensor_lines")))
@@ -195,3 +211,32 @@ SELECT station_key, CAST(DATE '1970-01-01' + CAST(floor(epoch(ts) / 86400) AS IN
 FROM (SELECT station_key, ozone, event_ts AS ts FROM ({POLLUTION_SCAN_SQL})) WHERE ts IS NOT NULL
 GROUP BY 1, 2
 """
+
+_LINE_WORDS = f"""
+SELECT path, line_no, regexp_extract_all(lower(line), '[\\p{{L}}\\p{{N}}]+') AS words FROM ({_CORPUS_LINES})
+"""
+
+CORPUS_WORD_COUNTS_SQL = f"""
+SELECT word, COUNT(*) AS n_occurrences, COUNT(DISTINCT path) AS n_files
+FROM (SELECT path, unnest(words) AS word FROM ({_LINE_WORDS})) GROUP BY word
+"""
+
+CORPUS_COLLOCATIONS_SQL = f"""
+WITH p AS (SELECT words[i] AS first_word, words[i + 1] AS second_word FROM ({_LINE_WORDS}), unnest(range(1, len(words))) AS t(i)),
+c AS (SELECT first_word, second_word, COUNT(*) AS n FROM p GROUP BY ALL),
+t AS (SELECT *, SUM(n) OVER (PARTITION BY first_word)::DOUBLE AS a, SUM(n) OVER (PARTITION BY second_word)::DOUBLE AS b,
+             SUM(n) OVER ()::DOUBLE AS total FROM c),
+s AS (SELECT first_word, second_word, n, round(2 * (n * ln(n * total / (a * b))
+        + CASE WHEN a > n THEN (a - n) * ln((a - n) * total / (a * (total - b))) ELSE 0 END
+        + CASE WHEN b > n THEN (b - n) * ln((b - n) * total / ((total - a) * b)) ELSE 0 END
+        + CASE WHEN total - a - b + n > 0 THEN (total - a - b + n) * ln((total - a - b + n) * total / ((total - a) * (total - b))) ELSE 0 END), 3) AS score
+      FROM t WHERE n * total > a * b)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, first_word, second_word) AS INTEGER) AS rank, * FROM s QUALIFY rank <= 100
+"""
+
+POLLUTION_STATION_ALERTS_SQL = f"""
+WITH r AS (SELECT station_key, event_ts, MAX(ozone) AS ozone FROM ({POLLUTION_SCAN_SQL}) WHERE event_ts IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, row_number() OVER (PARTITION BY station_key ORDER BY event_ts) AS i FROM r),
+h AS (SELECT *, i - row_number() OVER (PARTITION BY station_key ORDER BY event_ts) AS run FROM n WHERE ozone > 180)
+SELECT station_key, event_ts, ozone FROM h QUALIFY COUNT(*) OVER (PARTITION BY station_key, run) >= 3
+"""

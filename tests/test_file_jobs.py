@@ -19,6 +19,9 @@ CASES = [
     (files.sensor_pair_means_job, files.SENSOR_PAIR_MEANS_SQL),
     (files.station_daily_profile_job, files.STATION_DAILY_PROFILE_SQL),
     (files.pollution_daily_profile_job, files.POLLUTION_DAILY_PROFILE_SQL),
+    (files.pollution_station_alerts_job, files.POLLUTION_STATION_ALERTS_SQL),
+    (files.corpus_word_counts_job, files.CORPUS_WORD_COUNTS_SQL),
+    (files.corpus_collocations_job, files.CORPUS_COLLOCATIONS_SQL),
 ]
 
 

@@ -48,6 +48,7 @@ CASES = [
     (dem.peak_death_weekday_job, dem.PEAK_DEATH_WEEKDAY_SQL),
     (dem.married_share_by_month_job, dem.MARRIED_SHARE_BY_MONTH_SQL),
     (dem.cohort_monthly_profile_job, dem.COHORT_MONTHLY_PROFILE_SQL),
+    (dem.leading_death_causes_job, dem.LEADING_DEATH_CAUSES_SQL),
 ]
 
 

@@ -75,3 +75,24 @@ def test_merged_text_is_in_order_across_files(spark, tables_dir, job, column):
     assert len(parts) >= 4
     text = b"".join(open(p, "rb").read() for p in parts).decode("latin-1" if job == "corpus_merge" else "utf-8")
     assert text.removesuffix("\n").split("\n") == [r[0] for r in rows]
+
+
+def test_ozone_alerts_across_chunks(spark, monkeypatch):
+    from ridgeline.operators import sensors
+
+    monkeypatch.setattr(sensors, "CHUNK", 4)
+    # made-up ozone values of two stations, one reading a minute
+    values = {"1,1": [181, 190, 180, 200, 200, 200, 10, 181, 181], "1,2": [200, 181, 181, 181, 0, 200, 200] + [300] * 12}
+    rows = [(key, i, v) for key, series in values.items() for i, v in enumerate(series)] + [("1,1", 4, 5), ("1,2", None, 999)]
+    readings = spark.createDataFrame(rows, "station_key string, minute int, ozone int").selectExpr("*", "timestamp_seconds(60 * minute) AS event_ts")
+    got = sorted((r["station_key"], r["m"], r["ozone"]) for r in sensors.ozone_alerts(readings).selectExpr("*", "unix_seconds(event_ts) / 60 AS m").collect())
+    assert got == [("1,1", i, 200) for i in (3, 4, 5)] + [("1,2", i, values["1,2"][i]) for i in (*range(4), *range(5, 19))]
+
+
+def test_words_and_their_neighbors(spark):
+    from ridgeline.operators.words import collocations, word_counts
+
+    lines = spark.createDataFrame([("a", "New York, new york"), ("a", ""), ("b", "York's new"), ("b", None)], "path string, line string")
+    assert sorted(map(tuple, word_counts(lines).collect())) == [("new", 3, 2), ("s", 1, 1), ("york", 3, 2)]
+    assert [(r["rank"], r["first_word"], r["second_word"], r["n"]) for r in collocations(lines).collect()] == [(1, "new", "york", 2), (2, "s", "new", 1), (3, "york", "s", 1), (4, "york", "new", 1)]
+    assert collocations(lines.limit(0)).count() == 0
