@@ -61,10 +61,12 @@ def cooccurrence_sums(left: DataFrame, right: DataFrame, row: str, col: str, pro
         both = a.select("row", F.lit(1).alias("a"), F.lit(0).alias("b")).unionAll(b.select("row", F.lit(0), F.lit(1)))
         sizes = both.groupBy("row").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
     formed = F.col("a").cast("double") * F.col("b")
-    total = sizes.agg(F.sum(formed)).first()[0] or 0
+    total, longest = (x or 0 for x in sizes.agg(F.sum(formed), F.max(formed)).first())
     # what follows is cut by the pairs it leads to, not by its own size
     tasks = max(int(total // TASK_PAIRS) + 1, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     limit = max(total * PLACE_SHARE, place_pairs)
+    if longest <= limit:  # no row to cut
+        return _summed(a.repartition(tasks, "row").join(b.repartition(tasks, "row"), "row"), products)
     parts = [F.ceil(F.col(side) / limit**0.5).alias(f"{side}_parts") for side in ("a", "b")]
     long_rows = F.broadcast(sizes.where(formed > limit).select("row", *parts))
 
