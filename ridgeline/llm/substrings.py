@@ -105,8 +105,10 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     path = new_output_dir(spark, "chunks")
     chunks = ordered.select("doc_id", "text").mapInArrow(gather, f"owner bigint, ids array<{docs.schema['doc_id'].dataType.simpleString()}>, texts array<binary>")
     # in buckets by owner, so that what the chunks learn about each other comes to them and they stay in place
-    chunks.write.option("compression", "zstd").option("path", path).bucketBy(tasks, "owner").saveAsTable("chunks_" + path[-12:])
-    chunks = spark.table("chunks_" + path[-12:])
+    name = "chunks_" + path[-12:]
+    chunks.write.option("compression", "zstd").option("path", path).bucketBy(tasks, "owner").saveAsTable(name)
+    chunks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # takes it from the catalog only: the files were written to a path of their own
 
     def each(batches):
         for batch in batches:

@@ -99,6 +99,7 @@ def test_repeated_substrings(spark, tables):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         expected.append((doc_id, len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest()))
     found = substrings.repeated_substring_report(spark, tables)
+    assert spark.sql("SHOW TABLES").isEmpty()
     if len(once) < len(docs):  # rows with one id have no stated order, so here only the sizes are compared
         assert found.count() == len(docs)
         return
