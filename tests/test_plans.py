@@ -1,5 +1,4 @@
-"""Physical plans of the batch jobs: no Cartesian products or nested-loop joins, and no
-row-at-a-time Python UDFs (the only Python node allowed is the grouped tile product)."""
+"""Physical plans of the batch jobs: no Cartesian products, nested-loop joins or row-at-a-time Python UDFs."""
 
 from __future__ import annotations
 
