@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ridgeline.session import materialize, read_table
 
 ORDER = 3
+#: URLs whose characters are counted in one task.
+URLS_A_TASK = 1 << 13
 #: Weight of the next shorter context, in characters seen.
 PRIOR = 4.0
 
@@ -81,7 +83,9 @@ def judged_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = RU
 
     symbols = F.concat(F.lit("_" * ORDER), letters(F.col("url")))
     places = F.sequence(F.lit(1), F.length("url"))
-    grams = urls.where(F.length("url") > 0).select("url", "ruled", F.explode(F.transform(places, lambda i: F.substring(symbols, i, F.lit(ORDER + 1)))).alias("gram"))
+    # many small rows that become many more: their size alone would put them into one task
+    dealt = urls.repartition(urls.count() // URLS_A_TASK + 1)
+    grams = dealt.where(F.length("url") > 0).select("url", "ruled", F.explode(F.transform(places, lambda i: F.substring(symbols, i, F.lit(ORDER + 1)))).alias("gram"))
     counts = grams.groupBy("gram").agg(F.count_if(F.col("ruled") == "allow").alias("allow"), F.count_if(F.col("ruled") == "block").alias("block"))
     model = materialize(log_ratios(materialize(counts, "grams")), "model")
     # at most a million short rows, whatever the number of URLs
