@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.geo import cell_label, grid_x, grid_y
+from ridgeline.operators import dispatch
 from ridgeline.operators import fares as ops
 from ridgeline.session import materialize, new_output_dir, read_table
 from ridgeline.sources.sinks import write_partitioned_text
@@ -64,6 +65,21 @@ def tip_share_by_cell_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.tip_share_by_cell(cells)
 
 
+def frequent_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every five minutes, the ten most frequent routes of the last half hour."""
+    return dispatch.frequent_routes(ops.clean_fares(_fares(spark, tables_dir)))
+
+
+def profitable_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every five minutes, what an empty taxi can expect to earn in each cell."""
+    return dispatch.profitable_cells(ops.clean_fares(_fares(spark, tables_dir)))
+
+
+def significant_hotspots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 cells and days in which pickups cluster most."""
+    return dispatch.significant_hotspots(ops.fare_grid_cells(ops.clean_fares(_fares(spark, tables_dir))))
+
+
 # Reference SQL (DuckDB) over the input tables, used by the tests -------------------------
 
 _VALID_FARES = """
@@ -144,3 +160,70 @@ FROM (
          CAST(SUM(CAST(tip_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS tips
   FROM ({_CLEAN_FARES}) WHERE payment_type = 'CRD' GROUP BY 1, 2)
 """
+
+_FINISHED_FARES = f"""
+  SELECT medallion, fare_amount + tip_amount AS income,
+         CAST(epoch(strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S')) AS BIGINT) AS pickup,
+         CAST(epoch(strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S')) AS BIGINT) AS dropoff,
+         CAST(trunc((pickup_longitude + 74.913585::DOUBLE) / 0.011972::DOUBLE) AS INTEGER) + 1 AS px,
+         CAST(trunc((41.474937::DOUBLE - pickup_latitude) / 0.008983112::DOUBLE) AS INTEGER) + 1 AS py,
+         CAST(trunc((dropoff_longitude + 74.913585::DOUBLE) / 0.011972::DOUBLE) AS INTEGER) + 1 AS dx,
+         CAST(trunc((41.474937::DOUBLE - dropoff_latitude) / 0.008983112::DOUBLE) AS INTEGER) + 1 AS dy
+  FROM ({_CLEAN_FARES})
+  WHERE regexp_full_match(dropoff_datetime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND try_strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""
+
+FREQUENT_ROUTES_SQL = f"""
+WITH w AS (
+  SELECT *, unnest(generate_series(dropoff // 300 * 300 + 300, dropoff // 300 * 300 + 1800, 300)) AS t
+  FROM ({_FINISHED_FARES})),
+c AS (SELECT t, px, py, dx, dy, COUNT(*) AS n_trips FROM w GROUP BY ALL)
+SELECT make_timestamp(t * 1000000) AS window_end,
+       CAST(row_number() OVER (PARTITION BY t ORDER BY n_trips DESC, px, py, dx, dy) AS INTEGER) AS rank,
+       px || '.' || py AS from_cell, dx || '.' || dy AS to_cell, n_trips
+FROM c QUALIFY rank <= 10
+"""
+
+PROFITABLE_CELLS_SQL = f"""
+WITH f AS ({_FINISHED_FARES}),
+i AS (
+  SELECT t, px AS x, py AS y, median(income) AS median_income
+  FROM (SELECT *, unnest(generate_series(dropoff // 300 * 300 + 300, dropoff // 300 * 300 + 900, 300)) AS t FROM f)
+  WHERE income IS NOT NULL GROUP BY ALL),
+d AS (
+  SELECT DISTINCT medallion, dropoff, dx AS x, dy AS y,
+         unnest(generate_series(dropoff // 300 * 300 + 300, dropoff // 300 * 300 + 1800, 300)) AS t
+  FROM f),
+e AS (
+  SELECT t, x, y, COUNT(DISTINCT medallion) AS empty_taxis FROM d
+  WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.medallion = d.medallion AND f.pickup > d.dropoff AND f.pickup < d.t)
+  GROUP BY ALL)
+SELECT make_timestamp(t * 1000000) AS window_end, x || '.' || y AS cell, median_income, empty_taxis,
+       median_income / empty_taxis AS profitability
+FROM i JOIN e USING (t, x, y) WHERE empty_taxis > 0
+"""
+
+SIGNIFICANT_HOTSPOTS_SQL = f"""
+WITH c AS (
+  SELECT CAST(substr(pickup_datetime, 1, 10) AS DATE) - DATE '1970-01-01' AS d, cell_x AS x, cell_y AS y, COUNT(*) AS n
+  FROM ({FARE_GRID_CELLS_SQL}) GROUP BY ALL),
+b AS (
+  SELECT MIN(d) AS first, MAX(d) AS last, 151 * 150 * (MAX(d) - MIN(d) + 1) AS size,
+         SUM(n) / size AS m, sqrt(SUM(n * n) / size - m * m) AS s
+  FROM c),
+cube AS (
+  SELECT d.d, x.x, y.y FROM (SELECT unnest(generate_series(first, last)) AS d FROM b) d, range(1, 152) x(x), range(1, 151) y(y)),
+near AS (
+  SELECT c.d + i.i AS d, c.x + j.j AS x, c.y + k.k AS y, SUM(n) AS h
+  FROM c, range(-1, 2) i(i), range(-1, 2) j(j), range(-1, 2) k(k) GROUP BY ALL),
+g AS (
+  SELECT d, x, y, coalesce(h, 0) AS h,
+         CAST((least(d + 1, last) - greatest(d - 1, first) + 1) * (least(x + 1, 151) - greatest(x - 1, 1) + 1)
+              * (least(y + 1, 150) - greatest(y - 1, 1) + 1) AS DOUBLE) AS w,
+         (h - m * w) / (s * sqrt((size * w - w * w) / (size - 1))) AS g_star
+  FROM (SELECT cube.*, coalesce(near.h, 0) AS h FROM cube LEFT JOIN near USING (d, x, y)), b)
+SELECT CAST(row_number() OVER (ORDER BY g_star DESC, g.d, g.x, g.y) AS INTEGER) AS rank, DATE '1970-01-01' + CAST(g.d AS INTEGER) AS day,
+       g.x || '.' || g.y AS cell, coalesce(n, 0) AS n_trips, g_star
+FROM g LEFT JOIN c USING (d, x, y) QUALIFY rank <= 50
+"""

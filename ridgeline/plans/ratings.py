@@ -16,6 +16,7 @@ from ridgeline.operators import recommend as rec
 from ridgeline.operators import similarity as sim
 from ridgeline.functions.text import STOP_WORDS
 from ridgeline.operators import text
+from ridgeline.operators.rules import liked_item_rules
 from ridgeline.session import materialize, new_output_dir, read_table
 from ridgeline.sources.records import items_scan, ratings_scan
 from ridgeline.sources.sinks import write_ranked_lists, write_triangle
@@ -111,6 +112,11 @@ def ratings_scan_job(spark, tables_dir):
     return ratings_scan(read_table(spark, tables_dir, "user_ratings"))
 
 
+def liked_item_rules_job(spark, tables_dir):
+    """Who likes these items also likes that one."""
+    return liked_item_rules(_ratings(spark, tables_dir))
+
+
 def item_cosine_job(spark, tables_dir):
     return sim.item_cosine(_ratings(spark, tables_dir))
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.operators import dispatch
 from ridgeline.operators import trips as ops
 from ridgeline.session import new_output_dir, read_table
 from ridgeline.sources.sinks import write_partitioned_tsv_reports, write_tsv_report
@@ -119,6 +120,16 @@ def _parse_segment_report(back: DataFrame) -> DataFrame:
     )
 
 
+def driver_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's shifts, with breaks of over six hours between them."""
+    return dispatch.driver_shifts(read_table(spark, tables_dir, "trip_data"))
+
+
+def taxi_stand_sites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty places for taxi stands, close to where passengers are picked up."""
+    return dispatch.stand_sites(read_table(spark, tables_dir, "trip_data"))
+
+
 # Reference SQL (DuckDB) over the input tables, used by the tests -------------------------
 
 _SEGMENTED_TRIPS = """
@@ -196,3 +207,20 @@ SELECT medallion, CAST(DATE '1970-01-01' + CAST(floor(epoch(pickup_datetime) / 8
        MIN(pickup_datetime) AS first_pickup, MAX(dropoff_datetime) AS last_dropoff
 FROM trip_data GROUP BY 1, 2
 """
+
+DRIVER_SHIFTS_SQL = """
+WITH t AS (
+  SELECT hack_license, pickup_datetime AS p, greatest(coalesce(trip_time_in_secs, 0), 0) AS secs
+  FROM trip_data WHERE hack_license IS NOT NULL AND pickup_datetime IS NOT NULL),
+g AS (
+  SELECT *, MAX(p + to_seconds(secs)) OVER (
+    PARTITION BY hack_license ORDER BY p RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS ended
+  FROM t),
+s AS (
+  SELECT *, MAX(CASE WHEN ended IS NULL OR p > ended + INTERVAL 6 HOUR THEN p END) OVER (
+    PARTITION BY hack_license ORDER BY p) AS shift_start
+  FROM g)
+SELECT hack_license, shift_start, MAX(p + to_seconds(secs)) AS shift_end, COUNT(*) AS n_trips,
+       CAST(SUM(secs) AS BIGINT) AS driving_secs
+FROM s GROUP BY hack_license, shift_start
+"""

@@ -21,12 +21,16 @@ CASES = [
     (trips.segment_distinct_taxis_job, trips.SEGMENT_DISTINCT_TAXIS_SQL),
     (trips.segment_duration_report_job, trips.SEGMENT_DURATION_SQL),
     (trips.busiest_taxi_by_segment_job, trips.BUSIEST_TAXI_BY_SEGMENT_SQL),
+    (trips.driver_shifts_job, trips.DRIVER_SHIFTS_SQL),
     (trips.taxi_daily_activity_job, trips.TAXI_DAILY_ACTIVITY_SQL),
     (fares.fares_scan_job, fares.FARES_SCAN_SQL),
     (fares.fare_cleaning_job, fares.FARE_CLEANING_SQL),
     (fares.fare_grid_cells_job, fares.FARE_GRID_CELLS_SQL),
     (fares.hourly_cell_totals_job, fares.HOURLY_CELL_TOTALS_SQL),
     (fares.hourly_hotspot_report_job, fares.HOURLY_HOTSPOT_SQL),
+    (fares.frequent_routes_job, fares.FREQUENT_ROUTES_SQL),
+    (fares.profitable_cells_job, fares.PROFITABLE_CELLS_SQL),
+    (fares.significant_hotspots_job, fares.SIGNIFICANT_HOTSPOTS_SQL),
     (fares.fare_payment_mix_job, fares.FARE_PAYMENT_MIX_SQL),
     (fares.tip_share_by_cell_job, fares.TIP_SHARE_BY_CELL_SQL),
     (dem.unisex_names_job, dem.UNISEX_NAMES_SQL),
