@@ -171,7 +171,7 @@ def stand_sites(trips: DataFrame, k: int = 20, seeds: tuple[int, ...] = (1, 2))
         sites = points.select("longitude", "latitude", F.col("n").alias("n_trips"), F.lit(0.0).alias("mean_km"))
     else:
         vectors = VectorAssembler(inputCols=["east", "north"], outputCol="features").transform(points)
-        models = [KMeans(k=k, seed=seed, maxIter=100, tol=0.02, weightCol="n").fit(vectors) for seed in seeds]
+        models = [KMeans(k=k, seed=seed, maxIter=200, tol=0.05, weightCol="n").fit(vectors) for seed in seeds]
         model = min(models, key=lambda m: m.summary.trainingCost)
         centers = points.sparkSession.createDataFrame([(i, float(e), float(n)) for i, (e, n) in enumerate(model.clusterCenters())], "prediction int, at_east double, at_north double")
         km = F.hypot(F.col("east") - F.col("at_east"), F.col("north") - F.col("at_north"))
