@@ -98,10 +98,10 @@ def in_blocks(rows: DataFrame, number: str, segments: Segments, radius: int, tas
             lengths = pc.binary_length(batch.column("code")).to_numpy(zero_copy_only=False)
             for length in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == length))
-                buckets = segments.buckets(bytes_of(part.column("code").to_pylist(), part.num_rows), radius)
-                step = max(1, TOGETHER // buckets.shape[1])
+                codes = bytes_of(part.column("code").to_pylist(), part.num_rows)
+                step = max(1, TOGETHER // segments.buckets(codes[:1], radius).shape[1])
                 for start in range(0, part.num_rows, step):
-                    some = buckets[start : start + step]
+                    some = segments.buckets(codes[start : start + step], radius)
                     row = pa.array(np.repeat(np.arange(start, start + len(some)), buckets.shape[1]))
                     yield pa.RecordBatch.from_arrays([pa.array(some.ravel()), part.column(number).take(row), part.column("code").take(row)], ["bucket", "id", "code"])
 
@@ -145,15 +145,18 @@ def look_up(ids: np.ndarray, stored: np.ndarray, asked: np.ndarray, limits: np.n
             some = group[start : start + step]
             value = (wanted[some, segment] & ((1 << inner) - 1))[:, None] ^ masks
             counts = starts[value + 1] - starts[value]
-            row, query = order[ragged(starts[value].ravel(), counts.ravel())], np.repeat(some, counts.sum(axis=1))
-            differing = np.bitwise_count(values[row] ^ wanted[query])
-            distance = differing.sum(axis=1, dtype=np.int64)
-            new = (distance <= limits[query]) & (differing.argmin(axis=1) == segment) & (differing[:, segment] == radius)
-            query, row, distance = query[new], row[new], distance[new]
-            best = np.lexsort((ids[row], distance, query))
-            query, row, distance = query[best], row[best], distance[best]
-            close = np.arange(len(query)) - np.searchsorted(query, query) < k
-            found.append([query[close], ids[row[close]], distance[close]])
+            # values can be common, so queries are also taken by the number of codes that they meet
+            sizes = counts.sum(axis=1)
+            for part in np.split(np.arange(len(some)), np.flatnonzero(np.diff(np.cumsum(sizes) // TOGETHER)) + 1):
+                row, query = order[ragged(starts[value[part]].ravel(), counts[part].ravel())], np.repeat(some[part], sizes[part])
+                differing = np.bitwise_count(values[row] ^ wanted[query])
+                distance = differing.sum(axis=1, dtype=np.int64)
+                new = (distance <= limits[query]) & (differing.argmin(axis=1) == segment) & (differing[:, segment] == radius)
+                query, row, distance = query[new], row[new], distance[new]
+                best = np.lexsort((ids[row], distance, query))
+                query, row, distance = query[best], row[best], distance[best]
+                close = np.arange(len(query)) - np.searchsorted(query, query) < k
+                found.append([query[close], ids[row[close]], distance[close]])
     return tuple(np.concatenate(x) for x in zip(*found))
 
 

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from ridgeline.llm import nearest
+from ridgeline.llm import byte_text, nearest
 
 CODES = "id bigint, code binary"
 
@@ -42,3 +43,17 @@ def test_codes_of_vectors(spark):
     rows = [([1.0, -1.0, None, 2.0], 1), ([0.5] * 17, 2), ([], 3), (None, 4)]
     found = nearest.with_code(spark.createDataFrame(rows, "v array<float>, id int"), "code", "v").orderBy("id").collect()
     assert [r["code"] and bytes(r["code"]) for r in found] == [b"\x90\0", b"\xff\xff\x80\0", None, None]
+
+
+def test_common_values_are_compared_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(nearest, "TOGETHER", 1 << 10)
+    met = []
+    monkeypatch.setattr(nearest, "ragged", lambda starts, lengths: met.append(int(lengths.sum())) or byte_text.ragged(starts, lengths))
+    segments = nearest.Segments(8)
+    # all codes have the same first byte, which all queries ask for
+    stored = np.array([[7, i % 256] for i in range(500)], np.uint8)
+    asked = np.array([[7, i] for i in range(200)], np.uint8)
+    bucket = int(segments.buckets(asked[:1], 0)[0, 0])
+    query, near, distance = nearest.look_up(np.arange(500), stored, asked, np.full(200, 16), bucket, segments, 0, 1)
+    assert sum(met) == 500 * 200 and max(met) <= 500 + (1 << 10)
+    assert query.tolist() == near.tolist() == list(range(200)) and not distance.any()
