@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
+from ridgeline.operators import cooccurrence
 from ridgeline.operators import recommend as rec
 from ridgeline.operators import similarity as sim
 from ridgeline.operators import text
@@ -201,3 +204,20 @@ def test_closest_items_equal_those_of_the_whole_matrix(spark, k):
     got = text.closest_items(entries, k).select("item_id", "rank", "other_id", F.round("sim", 9)).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
     assert len(got) == 82 * k
+
+
+@pytest.mark.parametrize("formed", [1, 50, 1 << 21])
+def test_sums_of_pairs_formed_in_blocks(spark, monkeypatch, formed):
+    cells = [(row, col, float(row * col % 7 - 3)) for row in range(12) for col in range(40) if (row + col) % 3 or col == 5]
+    expected = {}
+    for (r, a, v), (s, b, w) in itertools.product(cells, cells):
+        if r == s and a % 2 == 0:
+            n, dot, right = expected.get((a, b), (0, 0.0, 0.0))
+            expected[a, b] = n + 1, dot + v * w, right + w
+    monkeypatch.setattr(cooccurrence, "TASK_PAIRS", 400)
+    monkeypatch.setattr(cooccurrence, "FORMED", formed)
+    entries = spark.createDataFrame(cells, "row long, col long, v double").withColumn("row", F.struct("row"))
+    sums = cooccurrence_sums(entries.where("col % 2 = 0"), entries, "row", "col", {"dot": ("v", "v"), "right": (None, "v")})
+    # pairs aren't moved to be summed: the only grouping is that of entries by place
+    assert "HashAggregate" not in sums._jdf.queryExecution().sparkPlan().toString()
+    assert {(r["col_a"], r["col_b"]): (r["n"], r["dot"], r["right"]) for r in sums.collect()} == expected
