@@ -11,6 +11,7 @@ k-th verified distance, over all blocks, is no larger than that.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -78,6 +79,7 @@ class Segments:
         return ((values[:, :, None] ^ masks) | fixed[:, None]).reshape(len(codes), -1)
 
 
+@cache
 def masks_of(bits: int, ones: int) -> np.ndarray:
     """All numbers of so many bits with so many ones."""
     return np.array([sum(1 << b for b in chosen) for chosen in combinations(range(bits), ones)], np.int64)
@@ -102,7 +104,7 @@ def in_blocks(rows: DataFrame, number: str, segments: Segments, radius: int, tas
                 step = max(1, TOGETHER // segments.buckets(codes[:1], radius).shape[1])
                 for start in range(0, part.num_rows, step):
                     some = segments.buckets(codes[start : start + step], radius)
-                    row = pa.array(np.repeat(np.arange(start, start + len(some)), buckets.shape[1]))
+                    row = pa.array(np.repeat(np.arange(start, start + len(some)), some.shape[1]))
                     yield pa.RecordBatch.from_arrays([pa.array(some.ravel()), part.column(number).take(row), part.column("code").take(row)], ["bucket", "id", "code"])
 
     def pack(batches):
