@@ -6,8 +6,11 @@ import glob
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from ridgeline.plans import demographics, fares, files, ratings, trips
 from ridgeline.session import shared_dir
+from ridgeline.sources.sinks import write_small_folders
 
 
 def _latest_output(spark, job: str) -> str:
@@ -113,3 +116,16 @@ def test_names_report_has_every_question(spark, tables_dir):
     report = demographics.names_report_job(spark, tables_dir)
     questions = {r["question"] for r in report.select("question").distinct().collect()}
     assert len(questions) == 7
+
+
+def test_small_folders_hold_one_file_each_and_are_replaced(spark, tmp_path):
+    # readings of a few stations, made up for the test
+    rows = spark.range(3000).selectExpr("id div 3 * 10000 as slide", "id % 3 as station", "concat(id % 3, ',', id) as line")
+    out = str(tmp_path / "slides")
+    for _ in range(2):
+        write_small_folders(rows, "slide", "station", F.col("line"), out)
+    folders = os.listdir(out)
+    assert len(folders) == 1000
+    assert {len(os.listdir(os.path.join(out, folder))) for folder in folders} == {1}  # no checksum files either
+    assert sorted(_part_lines(os.path.join(out, "slide=20000"))) == ["0,6", "1,7", "2,8"]
+    assert spark.read.text(out).count() == 3000
