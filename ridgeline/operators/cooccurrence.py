@@ -23,6 +23,7 @@ has fewer of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -37,8 +38,11 @@ PLACE_SHARE = 1e-4
 #: Pairs that a place may always form, and pairs that a task forms, on average.
 PLACE_PAIRS = 1 << 20
 TASK_PAIRS = 1 << 22
-#: Pairs that are formed at a time where two blocks of columns meet.
-FORMED = 1 << 21
+#: Where two blocks of columns meet: pairs and entries of a place, on average, and pairs formed at a time.
+#: An entry is copied once per block of the other side, so larger places move fewer entries.
+BLOCK_PAIRS = 1 << 29
+BLOCK_ENTRIES = 1 << 23
+FORMED = 1 << 20
 
 Products = dict[str, tuple[str | None, str | None]]
 
@@ -77,7 +81,7 @@ def cooccurrence_sums(left: DataFrame, right: DataFrame, row: str, col: str, pro
     total, longest, n_a, n_b = (x or 0 for x in sizes.agg(F.sum(formed), F.max(formed), F.sum("a"), F.sum("b")).first())
     if total > TASK_PAIRS:
         # so many blocks of columns on each side that their entries are copied least
-        places = max(total / TASK_PAIRS, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        places = max(total / BLOCK_PAIRS, 4 * n_a * n_b / BLOCK_ENTRIES**2, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         a_blocks = ceil(min(places, max(1.0, (places * n_a / n_b) ** 0.5)))
         b_blocks = ceil(places / a_blocks)
         if n_a * b_blocks + n_b * a_blocks < total:
@@ -103,52 +107,71 @@ def cooccurrence_sums(left: DataFrame, right: DataFrame, row: str, col: str, pro
 
 
 def _summed_in_blocks(a: DataFrame, b: DataFrame, a_blocks: int, b_blocks: int, products: Products) -> DataFrame:
-    """The sums of all pairs of columns, formed where the entries of two blocks of columns meet."""
+    """The sums of all pairs of columns, formed where the entries of two blocks of columns meet.
+
+    Pairs are formed and passed on some at a time, so a place holds its entries, but never all of its pairs.
+    """
+    width = max(len(a.columns), len(b.columns)) - 2
+    features = {(s, name.removeprefix(f"{s}_")): f"f{i}" for s, side in (("a", a), ("b", b)) for i, name in enumerate(side.columns[2:])}
 
     def dealt(side: DataFrame, own: str, blocks: dict[str, int]) -> DataFrame:
         """Each entry, once for every block of the other side."""
         number = {s: F.pmod(F.xxhash64(f"col_{s}"), F.lit(n)) if s == own else F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for s, n in blocks.items()}
         row = F.to_json(F.struct("row")) if isinstance(side.schema["row"].dataType, StructType) else F.col("row")
-        placed = side.where("row is not null").select(row.alias("row"), *side.columns[1:], *(n.alias(f"{s}_block") for s, n in number.items()))
+        values = [*map(F.col, side.columns[2:]), *[F.lit(None).cast("double")] * (width + 2 - len(side.columns))]
+        placed = side.where("row is not null").select(*(n.alias(f"{s}_block") for s, n in number.items()), F.lit(own == "a").alias("left"), row.alias("row"), F.col(f"col_{own}").alias("col"), *(v.alias(f"f{i}") for i, v in enumerate(values)))
         return placed.withColumn("place", F.col("a_block") * b_blocks + F.col("b_block")).drop("a_block", "b_block")
 
-    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = pa.chunked_array([*left["row"].chunks, *right["row"].chunks], left["row"].type).combine_chunks().dictionary_encode().indices.to_numpy()
-        columns = [side[name].combine_chunks().dictionary_encode() for side, name in ((left, "col_a"), (right, "col_b"))]
-        col_a, col_b = (c.indices.to_numpy().astype(np.int64) for c in columns)
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = pa.Table.from_batches(batches)
+        rows = entries["row"].combine_chunks().dictionary_encode().indices.to_numpy()
+        encoded = entries["col"].combine_chunks().dictionary_encode()
+        left, col = entries["left"].to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+        values = {key: entries[name].fill_null(0).to_numpy() for key, name in features.items()}
+        del entries
         # entries of the left by column, so that a column's sums are complete once its pairs are formed
-        by_column, by_row = np.argsort(col_a, kind="stable"), np.argsort(rows[len(left) :], kind="stable")
-        row_a, row_b = rows[: len(left)][by_column], rows[len(left) :][by_row]
-        starts = np.searchsorted(row_b, row_a)
-        counts = np.searchsorted(row_b, row_a, side="right") - starts
-        values = {("a", f): left[f"a_{f}"].fill_null(0).to_numpy()[by_column] for f, _ in products.values() if f}
-        values |= {("b", g): right[f"b_{g}"].fill_null(0).to_numpy()[by_row] for _, g in products.values() if g}
-        ends = np.append(np.flatnonzero(np.diff(col_a[by_column])) + 1, len(left))
-        formed = np.append(0, np.cumsum(counts))[ends]
-        parts, at = [schema.empty_table()], 0
-        for end in ends[np.append(np.diff(formed // FORMED) > 0, True)] if len(left) else ():
-            entry = np.repeat(np.arange(at, end), counts[at:end])
-            other = np.arange(len(entry)) + np.repeat(starts[at:end] - np.cumsum(counts[at:end]) + counts[at:end], counts[at:end])
+        by_column, by_row = np.flatnonzero(left), np.flatnonzero(~left)
+        by_column, by_row = by_column[np.argsort(col[by_column], kind="stable")], by_row[np.argsort(rows[by_row], kind="stable")]
+        others, col[by_row] = np.unique(col[by_row], return_inverse=True)
+        starts = np.searchsorted(rows[by_row], rows[by_column])
+        counts = np.searchsorted(rows[by_row], rows[by_column], side="right") - starts
+        full = np.flatnonzero(np.diff(np.append(0, np.cumsum(counts)) // FORMED)) + 1
+        at, pair, sums = 0, np.zeros(0, np.int64), [np.zeros(0)] * (len(products) + 1)
+        for end in np.unique(np.append(full, len(by_column))):
+            n = counts[at:end]
+            entry = np.repeat(by_column[at:end], n)
+            other = by_row[np.arange(len(entry)) + np.repeat(starts[at:end] - np.cumsum(n) + n, n)]
             at = end
-            if not len(entry):
+            pair = np.append(pair, col[entry] * len(others) + col[other])
+            if not len(pair):
                 continue
-            pair = col_a[by_column[entry]] * len(columns[1].dictionary) + col_b[by_row[other]]
-            order = np.argsort(pair, kind="stable")
-            pair, entry, other = pair[order], entry[order], other[order]
-            first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
-            n = np.diff(np.append(first, len(pair)))
-            ids = [c.dictionary.take(pa.array(i)) for c, i in zip(columns, np.divmod(pair[first], len(columns[1].dictionary)))]
-            sums = []
+            terms = [np.ones(len(entry))]
             for f, g in products.values():
                 factors = [values[side, name][chosen] for side, name, chosen in (("a", f, entry), ("b", g, other)) if name]
-                sums.append(np.add.reduceat(np.prod(factors, axis=0), first) if factors else n.astype(float))
-            parts.append(pa.table([*ids, n, *sums], schema=schema))
-        return pa.concat_tables(parts)
+                terms.append(np.prod(factors, axis=0) if factors else terms[0])
+            terms = [np.append(before, new) for before, new in zip(sums, terms)]
+            least, span = pair.min(), np.ptp(pair) + 1
+            if span <= 4 * len(pair):
+                pair -= least
+                found = np.flatnonzero(np.bincount(pair, minlength=span))
+                sums = [np.bincount(pair, term, span)[found] for term in terms]
+                pair = found + least
+            else:
+                order = np.argsort(pair, kind="stable")
+                pair = pair[order]
+                first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+                pair, sums = pair[first], [np.add.reduceat(term[order], first) for term in terms]
+            # the last column may go on in the next pairs
+            done = len(pair) if end == len(by_column) else np.searchsorted(pair, col[by_column[end]] * len(others))
+            col_a, col_b = np.divmod(pair[:done], len(others))
+            ids = [encoded.dictionary.take(pa.array(i)).cast(schema.field(k).type) for k, i in enumerate((col_a, others[col_b]))]
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(sums[0][:done].astype(np.int64)), *(pa.array(x[:done]) for x in sums[1:])], schema=schema)
+            pair, sums = pair[done:], [x[done:] for x in sums]
 
     types = StructType([a.schema["col_a"], b.schema["col_b"], StructField("n", LongType()), *(StructField(name, DoubleType()) for name in products)])
     schema = to_arrow_schema(types)
     blocks = {"a": a_blocks, "b": b_blocks}
-    return dealt(a, "a", blocks).groupBy("place").cogroup(dealt(b, "b", blocks).groupBy("place")).applyInArrow(meet, types)
+    return dealt(a, "a", blocks).unionByName(dealt(b, "b", blocks)).repartition(a_blocks * b_blocks, "place").groupBy("place").applyInArrow(meet, types)
 
 
 def requested_sums(pairs: DataFrame, left: DataFrame, right: DataFrame, row: str, col: str, products: Products) -> DataFrame:
