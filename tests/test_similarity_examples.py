@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -221,3 +222,15 @@ def test_sums_of_pairs_formed_in_blocks(spark, monkeypatch, formed):
     # pairs aren't moved to be summed: the only grouping is that of entries by place
     assert "HashAggregate" not in sums._jdf.queryExecution().sparkPlan().toString()
     assert {(r["col_a"], r["col_b"]): (r["n"], r["dot"], r["right"]) for r in sums.collect()} == expected
+
+
+def test_pairs_of_users_are_not_moved_and_entries_little_copied(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "TASK_PAIRS", 400)
+    # ratings made up for the test: 60 users who rated most of 30 items
+    ratings = spark.createDataFrame([(u, i, float((u * i) % 5)) for u in range(60) for i in range(30) if (u + i) % 4], "user_id long, item_id long, rating double")
+    for similar in (sim.user_loglikelihood, sim.user_pearson):
+        plan = similar(ratings)._jdf.queryExecution().optimizedPlan().toString()
+        above, meeting = plan.split("FlatMapGroupsInArrow", 1)
+        assert "Join" not in above and "Aggregate" not in above
+        places = int(re.search(r"RepartitionByExpression \[place#\w+\], (\d+)", meeting)[1])
+        assert places < 20
