@@ -176,6 +176,20 @@ def test_requested_sums_equal_those_of_all_pairs(spark, ratings):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, every.join(asked, ["col_a", "col_b"], "left_semi").collect()))
 
 
+def test_text_based_estimates_equal_those_from_all_similarities(spark):
+    # made-up texts; item 7 shares a word with item 1 only, so no user has two rated items for it
+    texts = {1: "lamp oak odd", 2: "oak river", 3: "river lamp stone", 4: "stone oak", 5: "lamp river river", 6: "stone", 7: "odd odd", 8: "alone"}
+    entries = text.similarity_entries(text.term_postings(text.item_tokens(spark.createDataFrame(list(texts.items()), "item_id bigint, text string"))))
+    rated = spark.createDataFrame([(1, 1, 4.0), (1, 2, -2.0), (1, 8, 5.0), (2, 3, 1.0), (2, 4, 3.0), (2, 6, -1.0), (3, 1, 2.0)], "user_id bigint, item_id bigint, rating double")
+    every = rec.unrated(rec.item_based_estimates(rated, text.both_ways(text.content_similarity(entries)), (-2.0, 3.5)), rated)
+    expected = _as_dict(every, "user_id", "item_id", "score")
+    assert expected and (1, 7) not in expected
+    assert _as_dict(rec.text_based_estimates(rated, entries, (-2.0, 3.5)), "user_id", "item_id", "score") == pytest.approx(expected)
+    asked = spark.createDataFrame([(1, 3), (1, 7), (2, 5), (3, 2)], "user_id bigint, item_id bigint")
+    some = {pair: score for pair, score in expected.items() if pair in {(1, 3), (2, 5)}}
+    assert _as_dict(rec.text_based_estimates(rated, entries, (-2.0, 3.5), asked), "user_id", "item_id", "score") == pytest.approx(some)
+
+
 def test_rows_with_one_side_only(spark):
     # rows 1-3 only on the left, rows 4-6 only on the right, 7 on both
     left = spark.createDataFrame([(r, 10 + r % 2, 1.0) for r in (1, 2, 3, 7)], "row bigint, col bigint, v double")
