@@ -249,8 +249,8 @@ def _evaluate_item_based(train, test, pairs, support=None):
 
 def evaluate_item_content_job(spark, tables_dir):
     _, train, test = _split(spark, tables_dir)
-    similar = text.requested_similarity(_text_entries(spark, tables_dir), _asked_pairs(test, train))
-    return _evaluate_item_based(train, test, similar.where("sim > 0"))
+    est = rec.text_based_estimates(train, _text_entries(spark, tables_dir), rec.rating_bounds(train), requested=test)
+    return rec.rmse(est, test)
 
 
 def evaluate_item_hybrid_job(spark, tables_dir):
