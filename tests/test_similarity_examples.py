@@ -176,6 +176,14 @@ def test_requested_sums_equal_those_of_all_pairs(spark, ratings):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, every.join(asked, ["col_a", "col_b"], "left_semi").collect()))
 
 
+def test_similar_items_move_only_pairs_that_share_a_rater(spark, ratings):
+    requested = spark.createDataFrame([(1,), (3,), (5,), (99,)], "item_id bigint")
+    got = sim.similar_item_ids(ratings, requested)
+    # items 1 and 3 have a negative cosine; 5 shares no rater with any other, 99 is unrated
+    assert sorted(map(tuple, got.collect())) == [(1, 1), (1, 2), (1, 4), (1, 5), (3, 3), (3, 5), *((5, i) for i in range(1, 6))]
+    assert "other_id" not in "".join(re.findall(r"LeftAnti.*", got._jdf.queryExecution().optimizedPlan().toString()))
+
+
 def test_text_based_estimates_equal_those_from_all_similarities(spark):
     # made-up texts; item 7 shares a word with item 1 only, so no user has two rated items for it
     texts = {1: "lamp oak odd", 2: "oak river", 3: "river lamp stone", 4: "stone oak", 5: "lamp river river", 6: "stone", 7: "odd odd", 8: "alone"}
