@@ -12,7 +12,7 @@ from ridgeline.operators import cooccurrence
 from ridgeline.operators import recommend as rec
 from ridgeline.operators import similarity as sim
 from ridgeline.operators import text
-from ridgeline.operators.cooccurrence import cooccurrence_sums, requested_sums
+from ridgeline.operators.cooccurrence import cooccurrence_sums, many_requested_sums, requested_sums
 
 RATINGS = [
     (1, 1, 4.0), (1, 2, 2.0), (1, 3, -2.0),
@@ -176,6 +176,16 @@ def test_requested_sums_equal_those_of_all_pairs(spark, ratings):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, every.join(asked, ["col_a", "col_b"], "left_semi").collect()))
 
 
+def test_many_requested_sums_choose_the_way_that_forms_fewer_rows(spark, monkeypatch):
+    # a row per column and one that columns 0 and 1 share, but every column has further entries of its own
+    entries = spark.createDataFrame([(100 * c + r, c, 1.0) for c in range(20) for r in range(20)] + [(-1, 0, 2.0), (-1, 1, 3.0)], "row bigint, col bigint, v double")
+    asked = spark.createDataFrame([(a, b) for a in range(20) for b in range(20) if a != b], "col_a bigint, col_b bigint")
+    args = entries, entries, "row", "col", {"dot": ("v", "v")}
+    expected = sorted(map(tuple, requested_sums(asked, *args).collect()))
+    monkeypatch.setattr(cooccurrence, "requested_sums", lambda *_: pytest.fail("looks up more entries than there are pairs"))
+    assert sorted(map(tuple, many_requested_sums(asked, *args).collect())) == expected == [(0, 1, 1, 6.0), (1, 0, 1, 6.0)]
+
+
 def test_similar_items_move_only_pairs_that_share_a_rater(spark, ratings):
     requested = spark.createDataFrame([(1,), (3,), (5,), (99,)], "item_id bigint")
     got = sim.similar_item_ids(ratings, requested)
