@@ -6,6 +6,7 @@ import glob
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.plans import demographics, fares, files, ratings, trips
@@ -129,3 +130,14 @@ def test_small_folders_hold_one_file_each_and_are_replaced(spark, tmp_path):
     assert {len(os.listdir(os.path.join(out, folder))) for folder in folders} == {1}  # no checksum files either
     assert sorted(_part_lines(os.path.join(out, "slide=20000"))) == ["0,6", "1,7", "2,8"]
     assert spark.read.text(out).count() == 3000
+
+
+@pytest.mark.parametrize("job, stored", [("content_similarity_matrix", 0)])
+def test_triangles_are_stored_once(spark, data_root, monkeypatch, job, stored):
+    # the hybrid is made from the stored text similarities
+    tables, store = [], ratings._checkpoint
+    monkeypatch.setattr(ratings, "_checkpoint", lambda spark, df: tables.append(df.columns) or store(spark, df))
+    rows = getattr(ratings, f"{job}_job")(spark, os.path.join(data_root, "sf0.001"))
+    assert rows.columns == ["item_a", "item_b", "sim"] and rows.count() > 0
+    assert sum("sim" in columns for columns in tables) == stored
+    assert all(name.endswith(".txt") for name in rows.inputFiles())
