@@ -132,7 +132,7 @@ def test_small_folders_hold_one_file_each_and_are_replaced(spark, tmp_path):
     assert spark.read.text(out).count() == 3000
 
 
-@pytest.mark.parametrize("job, stored", [("content_similarity_matrix", 0), ("hybrid_similarity_matrix", 1)])
+@pytest.mark.parametrize("job, stored", [("content_similarity_matrix", 0), ("hybrid_similarity_matrix", 1), ("similarity_file_roundtrip", 0)])
 def test_triangles_are_stored_once(spark, data_root, monkeypatch, job, stored):
     # the hybrid is made from the stored text similarities
     tables, store = [], ratings._checkpoint
