@@ -5,14 +5,16 @@ pages are put one after another and their suffixes sorted; neighbours in that or
 ``LENGTH`` tokens are the same passage. A passage on enough different pages belongs to the host,
 not to the page: its tokens are removed and the unique runs stay.
 
-Pages come sorted by host, in partitions of even size whatever the size of a host, and a host's
-pages are compared in groups of some megabytes. What a host puts on its pages is in each group.
+A large host's pages are sorted in groups of some megabytes. A passage on a given share of all its
+pages has that share in one group at least, so the groups name every passage that may belong to the
+host; these are then counted over all of its pages.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import numpy as np
@@ -21,17 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.llm.byte_text import distinct
+from ridgeline.llm.byte_text import FACTOR, distinct
 from ridgeline.llm.decontamination import suffix_array
-from ridgeline.session import read_table
+from ridgeline.session import materialize, read_table
 
 #: Tokens that a passage has at least.
 LENGTH = 8
-#: Characters of HTML whose pages are compared at a time; a longer page makes a larger group.
-GROUP_CHARS = 4 << 20
-#: A passage is the host's own if so many pages have it, and such a share of those compared. Articles
+#: Characters of HTML, and pages, that a group of a larger host has at least, about.
+GROUP_CHARS, GROUP_PAGES = 4 << 20, 40
+#: A passage is the host's own if so many pages have it, and such a share of all different ones. Articles
 #: quote and copy each other, so inside a marked article that takes far more.
 UNMARKED, MARKED = (2, 0.1), (10, 0.9)
+NONE = np.zeros(0, np.int64)
 
 #: A tag with its quoted attributes, a comment, or an element whose content isn't text, up to its end.
 MARKUP = re.compile(
@@ -137,15 +140,27 @@ def blocks_of(html: str) -> tuple[list[list[str]], bool]:
     return [block for block in tokens if block], closest > 0
 
 
-def boilerplate(pages: list[list[list[str]]], marked: np.ndarray, length: int) -> np.ndarray:
-    """For every token of all pages, one after another, whether it is part of the host's own passages."""
-    sizes = np.array([sum(map(len, page)) for page in pages], np.int64)
+def token_hashes(tokens: list[str]) -> np.ndarray:
+    """A 64-bit number per token, the same in every task."""
+    return np.array([int.from_bytes(blake2b(t.encode(), digest_size=8).digest()) for t in tokens], np.uint64)
+
+
+def passage_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit number per passage of ``length`` tokens, from the hashes of all tokens."""
+    found = np.zeros(len(starts), np.uint64)
+    for k in range(length):
+        found = found * np.uint64(FACTOR) + hashes[starts + k]
+    return found.view(np.int64)
+
+
+def shared_passages(pages: list[list[str]], marked: np.ndarray, least: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and number of pages of each passage that an unmarked page shares with ``least[0]`` pages, or a marked one with ``least[1]``."""
+    sizes = np.array([len(page) for page in pages], np.int64)
     number: dict[str, int] = {}
-    tokens = np.fromiter((number.setdefault(t, len(number) + 1) for page in pages for block in page for t in block), np.int64, int(sizes.sum()))
+    tokens = np.fromiter((number.setdefault(t, len(number) + 1) for page in pages for t in page), np.int64, int(sizes.sum()))
     page_of = np.repeat(np.arange(len(pages)), sizes)
-    covered = np.zeros(len(tokens), bool)
-    if len(pages) < 2 or not len(tokens):
-        return covered
+    if not len(tokens):
+        return NONE, NONE
     place = np.arange(len(tokens)) + page_of
     sequence = np.zeros(len(tokens) + len(pages) + length, np.int64)  # a 0 ends each page
     sequence[place] = tokens
@@ -155,41 +170,46 @@ def boilerplate(pages: list[list[list[str]]], marked: np.ndarray, length: int) -
     array = array[page_of[np.minimum(back[array] + length - 1, len(tokens) - 1)] == page_of[back[array]]]
     array = array[back[array] + length <= len(tokens)]
     if not len(array):
-        return covered
+        return NONE, NONE
     differs = np.ones(len(array), bool)
     differs[1:] = np.logical_or.reduce([sequence[array[1:] + k] != sequence[array[:-1] + k] for k in range(length)])
     passage = np.cumsum(differs) - 1
     page = page_of[back[array]]
     on = distinct(passage * len(pages) + page) // len(pages)
     on = np.bincount(on, minlength=passage[-1] + 1)[passage]
-    least = np.array([max(n, share * len(pages)) for n, share in (UNMARKED, MARKED)])
-    starts = back[array[on >= least[marked[page].astype(int)]]]
-    change = np.zeros(len(tokens) + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + length, -1)
-    return np.cumsum(change[:-1]) > 0
-
-
-def texts_of_host(pages: list[str | None], length: int = LENGTH) -> list[str]:
-    """The main texts of some pages of one host. Copies of a page count as one, so they don't make its text the host's own."""
-    parsed = [blocks_of(html or "") for html in pages]
-    contents = ["\n".join(map(" ".join, blocks)) for blocks, _ in parsed]
-    different: dict[str, tuple[list[list[str]], bool]] = {}
-    for content, (blocks, marked) in zip(contents, parsed):
-        different[content] = blocks, marked or content in different and different[content][1]
-    covered = boilerplate([blocks for blocks, _ in different.values()], np.array([marked for _, marked in different.values()], bool), length)
-    texts, at = {}, 0
-    for content, (blocks, _) in different.items():
-        size = sum(map(len, blocks))
-        if covered[at : at + size].any():
-            kept, start = [], at
+    chosen = np.flatnonzero(on >= least[marked[page].astype(int)])
+    if not len(chosen):
+        return NONE, NONE
+    chosen = chosen[np.unique(passage[chosen], return_index=True)[1]]
+    return passage_hashes(token_hashes(list(number))[tokens - 1], back[array[chosen]], length), on[chosen]
+
+
+def passage_starts(tokens: list[str], passages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the given passages start in a page, and which these are."""
+    hashes = passage_hashes(token_hashes(tokens), np.arange(max(0, len(tokens) - length + 1)), length)
+    starts = np.flatnonzero(np.isin(hashes, passages))
+    return starts, hashes[starts]
+
+
+def texts_of_host(pages: list[str | None], passages: np.ndarray = NONE, constant: np.ndarray = NONE, length: int = LENGTH) -> list[str]:
+    """The main texts of some pages of one host, without its own passages; from marked articles only ``constant`` ones go."""
+    texts = []
+    for html in pages:
+        blocks, marked = blocks_of(html or "")
+        own = constant if marked else passages
+        if len(own):
+            tokens = [t for block in blocks for t in block]
+            covered = np.zeros(len(tokens), bool)
+            starts, _ = passage_starts(tokens, own, length)
+            for k in range(length):
+                covered[starts + k] = True
+            kept, start = [], 0
             for block in blocks:
                 kept.append([t for t, gone in zip(block, covered[start : start + len(block)]) if not gone])
                 start += len(block)
             blocks = [block for block in kept if block]
-        at += size
-        texts[content] = "\n".join(map(" ".join, blocks))
-    return [texts[content] for content in contents]
+        texts.append("\n".join(map(" ".join, blocks)))
+    return texts
 
 
 def host(url):
@@ -197,44 +217,96 @@ def host(url):
     return F.lower(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*+)", 1), F.lit("")))
 
 
+def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Host, text and whether it is a marked article, of each different page of a task."""
+    seen = set()
+    for batch in batches:
+        rows = []
+        for name, html in zip(*(column.to_pylist() for column in batch.columns)):
+            blocks, marked = blocks_of(html or "")
+            content = "\n".join(map(" ".join, blocks))
+            key = blake2b(f"{name}\n{marked}\n{content}".encode(), digest_size=16).digest()
+            if key not in seen:
+                seen.add(key)
+                rows.append((name, content, marked))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["host", "content", "marked"])
+
+
+def host_passages(pages: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The passages of each host that has some, from ``pages`` (host, html): all of them, and those that marked articles lose too.
+
+    Pages with the same text count once. A host in one group has its counts from there. Of a larger
+    one, the groups name the passages on a large enough share of their pages, with a row of their
+    number of pages; a second pass over that host's pages counts the named ones.
+    """
+    html = F.xxhash64("html").alias("page"), F.length("html").alias("chars")
+    groups = F.least(F.ceil(F.sum("chars") / GROUP_CHARS), F.ceil(F.count("page") / GROUP_PAGES))
+    # one row per some megabytes of pages at most
+    large = pages.select("host", *html).distinct().groupBy("host").agg(groups.alias("groups")).filter("groups > 1")
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        name, groups = key[0].as_py(), key[1].as_py()
+        different: dict[str, bool] = {}
+        for content, marked in zip(table["content"].to_pylist(), table["marked"].to_pylist()):
+            different[content] = marked and different.get(content, True)
+        n = len(different)
+        least = np.array([max(few, share * n) for few, share in (UNMARKED, MARKED)] if groups == 1 else [UNMARKED[1] * n] * 2)
+        found, on = shared_passages([content.split() for content in different], np.array([*different.values()], bool), least, length)
+        columns = [pa.array(found), pa.array(on, pa.int64())]
+        if groups > 1:
+            columns = [pa.concat_arrays([column, pa.nulls(1, pa.int64())]) for column in columns]
+        rows = len(columns[0])
+        return pa.table([pa.array([name] * rows, pa.string()), pa.array([groups > 1] * rows, pa.bool_()), *columns, pa.array([n] * rows, pa.int64())], ["host", "large", "passage", "on", "n"])
+
+    texts = pages.select("host", "html").mapInArrow(contents, "host string, content string, marked boolean")
+    texts = texts.join(F.broadcast(large), "host", "left").withColumn("groups", F.coalesce("groups", F.lit(1).cast("bigint")))
+    group = F.pmod(F.xxhash64("content"), F.col("groups")).alias("group")
+    found = materialize(
+        texts.groupBy("host", "groups", group).applyInArrow(compare, "host string, large boolean, passage bigint, on bigint, n bigint"), "passages"
+    )
+
+    @F.arrow_udf("struct<content: string, passages: array<bigint>>")
+    def named_passages(html: pa.Array, named: pa.Array) -> pa.Array:
+        rows = []
+        for page, passages in zip(html, named):
+            blocks, _ = blocks_of(page.as_py() or "")
+            _, on = passage_starts([t for block in blocks for t in block], passages.values.to_numpy(), length)
+            rows.append({"content": "\n".join(map(" ".join, blocks)), "passages": distinct(on)})
+        return pa.array(rows, pa.struct({"content": pa.string(), "passages": pa.list_(pa.int64())}))
+
+    named = found.filter("large AND passage IS NOT NULL").groupBy("host").agg(F.collect_set("passage").alias("named"))
+    on = pages.select("host", "html").join(materialize(named, "passages"), "host").select("host", named_passages("html", "named").alias("page"))
+    on = on.select("host", F.xxhash64("page.content").alias("content"), "page.passages").distinct()
+    on = on.select("host", F.explode("passages").alias("passage")).groupBy("host", "passage").agg(F.count(F.lit(1)).alias("on"))
+    sizes = found.filter("large AND passage IS NULL").groupBy("host").agg(F.sum("n").alias("n"))
+    counted = found.filter("NOT large").select("host", "passage", "on", "n").unionByName(on.join(sizes, "host"))
+
+    def enough(least: tuple[int, float]):
+        return F.col("on") >= F.greatest(F.lit(float(least[0])), least[1] * F.col("n"))
+
+    passages = counted.filter(enough(UNMARKED)).groupBy("host")
+    return passages.agg(F.collect_list("passage").alias("passages"), F.collect_list(F.when(enough(MARKED), F.col("passage"))).alias("constant"))
+
+
 def with_main_text(pages: DataFrame, output: str, url: str = "url", html: str = "html", length: int = LENGTH) -> DataFrame:
     """``pages`` with the main text of each in the new column ``output``: its blocks, a line each.
 
     Null and empty pages have an empty text. Pages without a URL or host are compared with each
     other, and repeated rows each get their text.
     """
-    by = "_".join(["host", *pages.columns])
-    columns = pages.columns
-
-    def extract(batches):
-        def done(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            texts = texts_of_host([x for row in rows for x in row.column(html).to_pylist()], length)
-            for row in rows:
-                own, texts = texts[: row.num_rows], texts[row.num_rows :]
-                yield pa.RecordBatch.from_arrays([*(row.column(c) for c in columns), pa.array(own, pa.string())], [*columns, output])
-
-        rows: list[pa.RecordBatch] = []
-        current, size = None, 0
-        for batch in batches:
-            hosts, sizes = batch.column(by).to_pylist(), [len(x.as_buffer()) if x.is_valid else 0 for x in batch.column(html)]
-            start = 0
-            for i, (name, n) in enumerate(zip(hosts, sizes)):
-                if name != current or size + n > GROUP_CHARS:
-                    if i > start:
-                        rows.append(batch.slice(start, i - start))
-                    if rows:
-                        yield from done(rows)
-                    rows, start, current, size = [], i, name, 0
-                size += n
-            if batch.num_rows > start:
-                rows.append(batch.slice(start))
-        if rows:
-            yield from done(rows)
 
-    # by the hash of the URL within a host, so that a group is a fair choice of its pages
-    key = F.xxhash64(url)
-    ordered = pages.withColumn(by, host(F.col(url))).repartitionByRange(by, key).sortWithinPartitions(by, key)
-    return ordered.mapInArrow(extract, T.StructType([*pages.schema, T.StructField(output, T.StringType())]))
+    @F.arrow_udf("string")
+    def extract(html: pa.Array, passages: pa.Array, constant: pa.Array) -> pa.Array:
+        own = ([NONE if x.values is None else x.values.to_numpy() for x in column] for column in (passages, constant))
+        return pa.array([texts_of_host([page.as_py()], *lists, length)[0] for page, *lists in zip(html, *own)], pa.string())
+
+    by, own = ("_".join([name, *pages.columns]) for name in ("host", "own"))
+    passages = host_passages(pages.select(host(F.col(url)).alias("host"), F.col(html).alias("html")), length)
+    # stored, so that Spark knows its size and needn't move the pages to a small table
+    passages = materialize(passages, "passages").select(F.col("host").alias(by), F.struct("passages", "constant").alias(own))
+    joined = pages.withColumn(by, host(F.col(url))).join(passages, by, "left")
+    return joined.select(*pages.columns, extract(F.col(html), F.col(own)["passages"], F.col(own)["constant"]).alias(output))
 
 
 def main_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:

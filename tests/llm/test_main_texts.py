@@ -2,6 +2,7 @@
 
 import pytest
 
+from ridgeline.llm import pages
 from ridgeline.llm.pages import texts_of_host
 
 # made-up pages, each with the text that belongs to it
@@ -27,3 +28,18 @@ PAGES = {
 @pytest.mark.parametrize("html,text", PAGES.items(), ids=range(len(PAGES)))
 def test_page(html, text):
     assert texts_of_host([html]) == [text]
+
+
+def test_a_large_host_has_one_threshold(spark, monkeypatch):
+    monkeypatch.setattr(pages, "GROUP_CHARS", 2_000)
+    monkeypatch.setattr(pages, "GROUP_PAGES", 10)
+    menu, notice = "Home News Sports Weather Culture Travel Science Contact", "This story was first printed in our weekend paper"
+    # made-up pages: the menu is on all of them, the notice on fewer than a tenth, though on more in some groups
+    stories = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(200)]
+    rows = [(f"http://a.example/{i}", f"<p>{menu}</p><p>{story}</p>" + f"<p>{notice}</p>" * (i % 11 == 0)) for i, story in enumerate(stories)]
+    # copies don't make a page's text the host's own
+    rows += rows[:1] * 50
+    expected = [story + f"\n{notice}" * (i % 11 == 0) for i, story in enumerate(stories)]
+    expected += expected[:1] * 50
+    found = pages.with_main_text(spark.createDataFrame(rows, "url string, html string").repartition(7), "text")
+    assert sorted(r["text"] for r in found.collect()) == sorted(expected)
